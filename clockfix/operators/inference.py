@@ -89,9 +89,12 @@ def apply_rules(live: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def candidate_summary(candidates: DataFrame) -> DataFrame:
-    """Per accession: smallest and largest candidate instant, NULL candidates, smallest URL."""
+    """Per accession: smallest and largest candidate instant, NULL candidates, smallest URL.
+
+    Observations without an accession identify no filing and are left out.
+    """
     inst = F.col("instant")
-    return candidates.groupBy("accession_number").agg(
+    return candidates.where(F.col("accession_number").isNotNull()).groupBy("accession_number").agg(
         F.min(inst).alias("cand_min"),
         F.max(inst).alias("cand_max"),
         F.count_if(inst.isNull()).alias("cand_null"),
