@@ -8,11 +8,16 @@ releases) write into a fresh folder under the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clockfix.operators import audit, checks, collection, extract, live_files, pairs, release, scoring
 from clockfix.operators.pairs import clock_groups as _clock_groups
 from clockfix.operators.seed import seed_release
+from clockfix.plans import audit_job, collection_job, extract_job, reconcile_job, release_job
 from clockfix.plans.reconcile import Reconciliation
+from clockfix.session import work_folder
 from clockfix.sources import tables
+from clockfix.streaming import compaction
 
 
 def reconciliation(spark: SparkSession, folder: str, with_old: bool = True) -> Reconciliation:
@@ -93,3 +98,327 @@ def read_live_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_header_observations(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_header_observations(spark, [tables.table_path(folder, "sgml_obs")])
+
+
+# ------------------------------------------------------------------------------ helpers
+def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return tables.read_table(spark, folder, name)
+
+
+def _columns(df: DataFrame, names: list[str]) -> DataFrame:
+    """The named columns in order; a column no record carried is an all-NULL text column."""
+    return df.select(*[F.col(n) if n in df.columns else F.lit(None).cast("string").alias(n) for n in names])
+
+
+def _work(spark: SparkSession, purpose: str) -> str:
+    return work_folder(spark, purpose)
+
+
+# ----------------------------------------------------------------------------- extraction
+def scan_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return extract.scan_archive(_read(spark, folder, "archive_members"))
+
+
+def _docs(spark: SparkSession, folder: str):
+    members = _read(spark, folder, "archive_members")
+    return members, extract.primaries(members)
+
+
+def explode_filings(spark: SparkSession, folder: str) -> DataFrame:
+    _, docs = _docs(spark, folder)
+    wide = extract.widen_records(extract.recent_filing_records(docs), "filings", ["cik", "source_file"])
+    return _columns(wide, ["cik", "source_file", "accessionNumber", "filingDate", "acceptanceDateTime", "form",
+                           "size", "isXBRL"])
+
+
+def expand_history(spark: SparkSession, folder: str) -> DataFrame:
+    members, docs = _docs(spark, folder)
+    wide = extract.widen_records(extract.history_filing_records(docs, members), "filings", ["cik", "source_file"])
+    return _columns(wide, ["cik", "source_file", "accessionNumber", "filingDate", "acceptanceDateTime", "form"])
+
+
+def extract_companies(spark: SparkSession, folder: str) -> DataFrame:
+    _, docs = _docs(spark, folder)
+    wide = extract.widen_records(extract.company_records(docs), "companies", ["cik", "source_file"])
+    return _columns(wide, ["cik", "source_file", "name", "sic", "insiderTransactionForOwnerExists",
+                           "insiderTransactionForIssuerExists"])
+
+
+def extract_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    _, docs = _docs(spark, folder)
+    wide = extract.widen_records(extract.address_records(docs), "addresses", ["cik", "source_file", "address_type"])
+    return _columns(wide, ["cik", "source_file", "address_type", "city", "stateOrCountry", "isForeignLocation"])
+
+
+def extract_tickers(spark: SparkSession, folder: str) -> DataFrame:
+    _, docs = _docs(spark, folder)
+    return extract.ticker_rows(docs).select("cik", "source_file", "ticker", "exchange")
+
+
+def extract_former_names(spark: SparkSession, folder: str) -> DataFrame:
+    _, docs = _docs(spark, folder)
+    wide = extract.widen_records(extract.former_name_records(docs), "former_names", ["cik", "source_file"])
+    return _columns(wide, ["cik", "source_file", "name", "from", "to"])
+
+
+def extract_file_refs(spark: SparkSession, folder: str) -> DataFrame:
+    members, docs = _docs(spark, folder)
+    wide = extract.widen_records(extract.file_ref_records(docs, members), "files", ["cik", "source_file", "available"])
+    return _columns(wide, ["cik", "source_file", "name", "filingCount", "filingFrom", "filingTo", "available"])
+
+
+def widen_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The filings table of the archive (recent and history records), one column per key."""
+    members, docs = _docs(spark, folder)
+    records = extract.recent_filing_records(docs).unionByName(extract.history_filing_records(docs, members))
+    return extract.widen_records(records, "filings", ["cik", "source_file"])
+
+
+def extract_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return extract_job.extract_snapshot(spark, _read(spark, folder, "archive_members"), _work(spark, "snapshot"))
+
+
+# ----------------------------------------------------------------------------- collection
+def _blocks(spark: SparkSession, folder: str, since: str = "2024-01-01") -> DataFrame:
+    blocks = collection.unresolved_blocks(_read(spark, folder, "prior_release"), _read(spark, folder, "filings"), since)
+    blocks = blocks.cache()
+    if blocks.isEmpty():
+        raise ValueError(f"no block holds an unresolved filing on or after {since}")
+    return blocks
+
+
+def unresolved_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    return _blocks(spark, folder)
+
+
+def sample_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    return collection.sample_blocks(_blocks(spark, folder), n=100, seed=20261001)
+
+
+def block_targets(spark: SparkSession, folder: str) -> DataFrame:
+    return collection.block_targets(_read(spark, folder, "filings"), _blocks(spark, folder))
+
+
+def pending_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    return collection.pending_blocks(_blocks(spark, folder), _read(spark, folder, "block_reports"))
+
+
+def plan_live_collection(spark: SparkSession, folder: str) -> DataFrame:
+    return collection_job.plan_live_collection(
+        spark, _read(spark, folder, "prior_release"), _read(spark, folder, "filings"),
+        _read(spark, folder, "block_reports"), _work(spark, "live-plan"),
+        input_paths=[tables.table_path(folder, n) for n in ("prior_release", "filings", "block_reports")])
+
+
+def _fetched_targets(spark: SparkSession, folder: str) -> DataFrame:
+    fetched = _read(spark, folder, "json_fetches").select("source_file", F.col("cik").cast("bigint")).distinct()
+    return collection.block_targets(_read(spark, folder, "filings"), fetched)
+
+
+def ingest_live_responses(spark: SparkSession, folder: str) -> DataFrame:
+    observations, _ = live_files.match_live_responses(_fetched_targets(spark, folder), _read(spark, folder, "json_fetches"))
+    return observations
+
+
+def block_fetch_report(spark: SparkSession, folder: str) -> DataFrame:
+    targets = collection.block_targets(_read(spark, folder, "filings"), _blocks(spark, folder))
+    _, report = live_files.match_live_responses(targets, _read(spark, folder, "json_fetches"))
+    return report
+
+
+def header_queue(spark: SparkSession, folder: str) -> DataFrame:
+    return collection.header_queue(_read(spark, folder, "filings"))
+
+
+def latest_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    return collection.latest_attempts(_read(spark, folder, "sgml_obs"))
+
+
+def plan_header_collection(spark: SparkSession, folder: str) -> DataFrame:
+    return collection_job.plan_header_collection(
+        spark, _read(spark, folder, "prior_release"), _read(spark, folder, "sgml_obs"), _work(spark, "header-plan"))
+
+
+def ingest_header_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return collection_job.ingest_header_responses(
+        spark, _read(spark, folder, "header_fetches"), _work(spark, "header-log"))
+
+
+def compact_observations(spark: SparkSession, folder: str) -> DataFrame:
+    run = _work(spark, "compaction")
+    shards = tables.table_path(folder, "sgml_obs")
+    # A glob keeps the folder as the stream's base path whether the log is one file or a folder.
+    log = compaction.compact_observations(spark, shards[:-1] + "[" + shards[-1] + "]", f"{run}/log", f"{run}/checkpoint")
+    return log.select("accession_number", "cik", "acceptance_datetime", "source_url", "retrieved_at", "error", "origin")
+
+
+def anchor_probe_queue(spark: SparkSession, folder: str) -> DataFrame:
+    r = reconciliation(spark, folder)
+    return collection.anchor_probe_queue(r.live, r.second_rules, r.raw)
+
+
+def suspicious_clock_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows outside the filing system's 06:00-22:00 New York hours, or at midnight."""
+    return collection.suspicious_clock_screen(_read(spark, folder, "prior_release"), open_hour=6, close_hour=22)
+
+
+# ---------------------------------------------------------------------------------- audit
+def _sample(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_job.freeze_sample(spark, tables.table_path(folder, "prior_release"), _work(spark, "audit"))
+
+
+def freeze_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return _sample(spark, folder).select(*audit.SAMPLE_COLUMNS)
+
+
+def reuse_cached_headers(spark: SparkSession, folder: str) -> DataFrame:
+    reused = audit.reuse_cached_headers(_sample(spark, folder), _read(spark, folder, "sgml_obs"))
+    return reused.select("accession_number", "cik", "origin")
+
+
+def pending_audit_headers(spark: SparkSession, folder: str) -> DataFrame:
+    sample = _sample(spark, folder)
+    log = audit.sampled_log(sample, _read(spark, folder, "sgml_obs"))
+    return collection.pending_headers(audit.audit_targets(sample), log, audit=True).select("cik", "accession_number")
+
+
+def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.audit_outcomes(_sample(spark, folder), _read(spark, folder, "sgml_obs"))
+
+
+def audit_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return _outcomes(spark, folder)
+
+
+def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.audit_summary(_outcomes(spark, folder))
+
+
+def audit_by_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.audit_by_provenance(_outcomes(spark, folder))
+
+
+def audit_unavailable(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.audit_unavailable(_outcomes(spark, folder))
+
+
+def audit_release(spark: SparkSession, folder: str) -> DataFrame:
+    return audit_job.audit_release(spark, tables.table_path(folder, "prior_release"),
+                                   _read(spark, folder, "sgml_obs"), _work(spark, "audit"))
+
+
+# -------------------------------------------------------------------------------- scoring
+def _comparison(spark: SparkSession, folder: str) -> DataFrame:
+    r = reconciliation(spark, folder)
+    known = r.prior
+    scoring.check_keys(r.rows, known)
+    pair_summary = r.summary(sides=(pairs.CURRENT, pairs.OLD), with_prior=False)
+    return scoring.comparison_rows(r.rows, pair_summary, known)
+
+
+def score_pair_method(spark: SparkSession, folder: str) -> DataFrame:
+    return _comparison(spark, folder).drop("_known")
+
+
+def coverage_by_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.coverage_by_evidence(_comparison(spark, folder))
+
+
+def pair_step_counts(spark: SparkSession, folder: str) -> DataFrame:
+    r = reconciliation(spark, folder)
+    return scoring.pair_step_counts(r.summary(sides=(pairs.CURRENT, pairs.OLD), with_prior=False))
+
+
+def unresolved_zone_matches(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.unresolved_zone_matches(_comparison(spark, folder))
+
+
+def top_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.top_disagreements(_comparison(spark, folder))
+
+
+def fallback_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return scoring.fallback_agreement(_comparison(spark, folder))
+
+
+# ------------------------------------------------------------------------------- releases
+def check_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    roles = {"raw": ["filings"], "previous": ["prior_release"], "live": ["live_obs"], "sgml": ["sgml_obs"]}
+    inputs = {role: [tables.table_path(folder, n) for n in names] for role, names in roles.items()}
+    return release_job.check_inputs(spark, inputs, f"{_work(spark, 'lineage')}/lineage")
+
+
+def validate_candidate(spark: SparkSession, folder: str) -> DataFrame:
+    return release.validate_candidate(_read(spark, folder, "prior_release"))
+
+
+def table_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    return release.table_fingerprint(_read(spark, folder, "prior_release"))
+
+
+def release_population(spark: SparkSession, folder: str) -> DataFrame:
+    return release.release_population(_read(spark, folder, "prior_release"))
+
+
+def merge_header_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    return release.merge_header_evidence([_read(spark, folder, "sgml_obs")])
+
+
+def merge_live_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    return release.merge_live_evidence([_read(spark, folder, "live_obs")])
+
+
+def export_tables(spark: SparkSession, folder: str) -> DataFrame:
+    named = {n: _read(spark, folder, n) for n in ("prior_release", "sgml_obs", "live_obs")}
+    return release_job.export_tables(spark, named, _work(spark, "export"))
+
+
+def load_verified_tables(spark: SparkSession, folder: str) -> DataFrame:
+    out = _work(spark, "export")
+    release_job.export_tables(spark, {"prior_release": _read(spark, folder, "prior_release")}, out)
+    loaded = release_job.load_verified_tables(spark, out)
+    return loaded["prior_release"]
+
+
+def verify_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of an exported release checked against a manifest taken when they were written."""
+    out = _work(spark, "assets")
+    release_job.export_tables(spark, {"prior_release": _read(spark, folder, "prior_release")}, out)
+    files = spark.read.format("binaryFile").load(f"{out}/prior_release")
+    manifest = files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name"), F.lit(False).alias("optional"),
+                            F.col("length").alias("size_bytes"), F.sha2("content", 256).alias("sha256"))
+    return release_job.verify_assets(spark, f"{out}/prior_release", manifest)
+
+
+def publish_release(spark: SparkSession, folder: str) -> DataFrame:
+    return release_job.publish_release(spark, _read(spark, folder, "prior_release"), _work(spark, "releases"))
+
+
+def prepare_release(spark: SparkSession, folder: str) -> DataFrame:
+    run = _work(spark, "prepare")
+    return release_job.prepare_release(
+        spark, tables.table_path(folder, "prior_release"), [tables.table_path(folder, "live_obs")],
+        [tables.table_path(folder, "sgml_obs")], f"{run}/audit", f"{run}/releases", f"{run}/lineage",
+        n=audit_job.DEFAULT_SIZE, seed=audit_job.DEFAULT_SEED)
+
+
+def verify_release_against_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.verify_release_against_headers(_read(spark, folder, "prior_release"), _read(spark, folder, "sgml_obs"))
+
+
+def release_provenance_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return release.release_provenance_profile(_read(spark, folder, "prior_release"))
+
+
+def header_clock_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.header_clock_conflicts(_read(spark, folder, "sgml_obs"), _read(spark, folder, "prior_release"))
+
+
+def release_changes(spark: SparkSession, folder: str) -> DataFrame:
+    r = reconciliation(spark, folder)
+    return checks.release_changes(r.release(), r.prior)
+
+
+def reconcile_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole correction written with its diagnostics; returns the written release."""
+    return reconcile_job.reconcile(spark, reconciliation(spark, folder), _work(spark, "release"))
