@@ -77,10 +77,12 @@ def _group_stats(prefix: str, member: Column) -> list[Column]:
     ]
 
 
-def exact_pair_instant(n_clocks: Column, invalid: Column, c1: Column, c2: Column) -> Column:
-    """UTC(c2) when the group is an exact pair, else NULL."""
-    return F.when((n_clocks == 2) & (invalid == 0) & (ny_instant(c1) == utc_instant(c2)),
-                  utc_instant(c2))
+def exact_pair_instant(prefix: str) -> Column:
+    """UTC(c2) when the clock group ``prefix`` (its ``_clocks``, ``_invalid``, ``_min`` and
+    ``_max`` columns) is an exact pair, else NULL."""
+    c1, c2 = f"{prefix}_min", f"{prefix}_max"
+    return F.when((F.col(f"{prefix}_clocks") == 2) & (F.col(f"{prefix}_invalid") == 0)
+                  & (ny_instant(c1) == utc_instant(c2)), utc_instant(c2))
 
 
 def summarize_accessions(per_clock: DataFrame, prior_instant: DataFrame | None = None) -> DataFrame:
@@ -93,7 +95,7 @@ def summarize_accessions(per_clock: DataFrame, prior_instant: DataFrame | None =
     if prior_instant is not None:
         per_clock = per_clock.join(prior_instant, "accession", "left")
         p = F.col("prior_instant")
-        miss = clock.isNull() | ((utc_instant(clock) != p) & (ny_instant(clock) != p))
+        miss = clock.isNull() | ((utc_instant("clock") != p) & (ny_instant("clock") != p))
         neither = [F.sum(F.when(p.isNotNull() & miss, F.col("cur_n")).otherwise(0)).alias("neither_rows")]
     else:
         neither = [F.lit(0).cast("bigint").alias("neither_rows")]
@@ -126,15 +128,9 @@ def with_pairs(summary: DataFrame) -> DataFrame:
     ``live_pair_instant``: the accession was seen live and current plus live clocks form one.
     """
     current = F.col("rows_n") > 0
-    cross = F.when(current & (F.col("cik_min") != F.col("cik_max")),
-                   exact_pair_instant(F.col("cur_clocks"), F.col("cur_invalid"),
-                                      F.col("cur_min"), F.col("cur_max")))
-    snap = F.when(current & (F.col("old_rows") > 0),
-                  exact_pair_instant(F.col("snap_clocks"), F.col("snap_invalid"),
-                                     F.col("snap_min"), F.col("snap_max")))
-    live = F.when(current & (F.col("live_rows") > 0),
-                  exact_pair_instant(F.col("lp_clocks"), F.col("lp_invalid"),
-                                     F.col("lp_min"), F.col("lp_max")))
+    cross = F.when(current & (F.col("cik_min") != F.col("cik_max")), exact_pair_instant("cur"))
+    snap = F.when(current & (F.col("old_rows") > 0), exact_pair_instant("snap"))
+    live = F.when(current & (F.col("live_rows") > 0), exact_pair_instant("lp"))
     return summary.withColumns({
         "cross_instant": cross,
         "cross_eastern": F.when(cross.isNotNull(), F.col("cur_min")),

@@ -90,17 +90,17 @@ def materialize(raw: DataFrame, resolved: DataFrame) -> DataFrame:
     res = resolved.select(F.col("accession_number").alias("_acc"),
                           F.col("corrected_instant").alias("_resolved"),
                           F.col("provenance").alias("_provenance"))
-    joined = raw.join(res, raw["accessionNumber"] == res["_acc"], "left")
+    joined = raw.join(res, raw["accessionNumber"] == res["_acc"], "left").withColumn(
+        "_clock", parse_clock("acceptanceDateTime"))
     text = F.col("acceptanceDateTime")
-    clock = parse_clock(text)
     resolved_flag = F.col("_acc").isNotNull()
-    instant = F.when(resolved_flag, F.col("_resolved")).otherwise(ny_instant(clock))
+    instant = F.when(resolved_flag, F.col("_resolved")).otherwise(ny_instant("_clock"))
     provenance = (F.when(resolved_flag, F.col("_provenance"))
                   .when(text.isNull() | (text == ""), F.lit("raw_missing"))
                   .otherwise(F.lit("unresolved_raw_as_eastern")))
     interpretation = (F.when(~resolved_flag, F.lit("unresolved"))
-                      .when(utc_instant(clock) == F.col("_resolved"), F.lit("utc"))
-                      .when(ny_instant(clock) == F.col("_resolved"), F.lit("eastern"))
+                      .when(utc_instant("_clock") == F.col("_resolved"), F.lit("utc"))
+                      .when(ny_instant("_clock") == F.col("_resolved"), F.lit("eastern"))
                       .otherwise(F.lit("anomalous")))
     out_cols = []
     for c in raw.columns:

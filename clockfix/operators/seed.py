@@ -17,10 +17,11 @@ def seed_release(raw: DataFrame) -> DataFrame:
     """
     if dict(raw.dtypes).get("acceptanceDateTime") != "string":
         raise TypeError("the raw snapshot's acceptanceDateTime must be text")
-    clock = parse_clock("acceptanceDateTime")
+    parsed = raw.withColumn("_clock", parse_clock("acceptanceDateTime"))
+    clock = F.col("_clock")
     provenance = (F.when(clock.isNull(), F.lit("raw_missing"))
                   .when(is_midnight(clock), F.lit("historical_midnight_unverified"))
                   .otherwise(F.lit("trusted_snapshot_eastern")))
-    cols = [ny_instant(clock).alias(c) if c == "acceptanceDateTime" else F.col(c) for c in raw.columns]
-    return raw.select(*cols, provenance.alias("timestamp_provenance"),
-                      F.col("accessionNumber").alias("timestamp_reference_id"))
+    cols = [ny_instant("_clock").alias(c) if c == "acceptanceDateTime" else F.col(c) for c in raw.columns]
+    return parsed.select(*cols, provenance.alias("timestamp_provenance"),
+                         F.col("accessionNumber").alias("timestamp_reference_id"))

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ class Reconciliation:
     """
 
     def __init__(self, raw: DataFrame, prior: DataFrame, live: DataFrame | None = None,
-                 sgml: DataFrame | None = None, old_raw: DataFrame | None = None):
+                 sgml: DataFrame | None = None, old_raw: DataFrame | None = None, reuse: bool = True):
         check_columns(raw, RAW_REQUIRED, "raw")
         check_columns(prior, PRIOR_REQUIRED, "previous")
         self.spark = raw.sparkSession
@@ -66,6 +67,7 @@ class Reconciliation:
                 "retrieved_at timestamp")
         self.sgml = narrow_sgml(sgml) if sgml is not None else self.spark.createDataFrame(
             [], "accession_number string, acceptance_datetime timestamp_ntz, error string")
+        self.reuse = reuse
         self._stages: dict[str, DataFrame] = {}
 
     # ----------------------------------------------------------------- clocks and summaries
@@ -177,10 +179,10 @@ class Reconciliation:
         p = self.prior_summary.where(F.col("prior_instant").isNotNull()).select(
             F.col("accession").alias("accessionNumber"), "prior_instant")
         joined = self.rows.join(p, "accessionNumber")
-        clock, inst = F.col("raw_clock"), F.col("prior_instant")
+        inst = F.col("prior_instant")
         return joined.select("cik", "accessionNumber", "source_file", "form", "raw_clock", "prior_instant",
-                             F.coalesce(utc_instant(clock) == inst, F.lit(False)).alias("utc_matches"),
-                             F.coalesce(ny_instant(clock) == inst, F.lit(False)).alias("eastern_matches"))
+                             F.coalesce(utc_instant("raw_clock") == inst, F.lit(False)).alias("utc_matches"),
+                             F.coalesce(ny_instant("raw_clock") == inst, F.lit(False)).alias("eastern_matches"))
 
     def carry_rejections(self) -> DataFrame:
         return self.first_pass.select(F.col("accession").alias("accessionNumber"),
@@ -373,17 +375,27 @@ class Reconciliation:
 
     # ---------------------------------------------------------------------- persistence
     def _stage(self, name: str, build) -> DataFrame:
+        """A stage read by several later steps, kept (memory, spilling to disk) once computed
+        so that it is not recomputed for each consumer; a lost executor recomputes only its
+        own partitions."""
         if name not in self._stages:
-            self._stages[name] = build()
+            df = build()
+            self._stages[name] = df.persist(StorageLevel.MEMORY_AND_DISK) if self.reuse else df
         return self._stages[name]
 
+    def release_stages(self) -> None:
+        """Drop the kept stages."""
+        for df in self._stages.values():
+            df.unpersist()
+
     def persist_stages(self) -> "Reconciliation":
         """Checkpoint the reused stages (first pass, rules, judged candidates, resolution) into
         the session's checkpoint folder, so that the release and the nine diagnostics do not
         recompute them and a lost executor does not replay the whole lineage."""
         for name in ("prior_summary", "first_pass", "first_rules", "second_rules", "second_judged", "resolved"):
-            df = getattr(self, name) if name != "prior_summary" else self.prior_summary
+            df = getattr(self, name)
             self._stages[name] = df.checkpoint(eager=True)
+            df.unpersist()
             if name in self.__dict__:
                 self.__dict__[name] = self._stages[name]
         return self
