@@ -281,3 +281,73 @@ STATEMENTS: dict[str, str] = {
     "read_live_observations": "SELECT source_url, accession_number, acceptance_datetime_text, retrieved_at FROM live_obs",
     "read_header_observations": "SELECT accession_number, acceptance_datetime, error FROM sgml_obs",
 }
+
+
+def ny_wall(i: str) -> str:
+    return f"({i} AT TIME ZONE 'America/New_York')"
+
+
+HEADER_BASE = "https://www.sec.gov/Archives/edgar/data"
+
+CTES.update({
+    "blocks": f"SELECT f.source_file, min(f.cik)::BIGINT AS cik, count(*) AS rows_n FROM filings f "
+              f"WHERE f.source_file IN (SELECT source_file FROM prior_release WHERE timestamp_provenance IN {FALLBACK} "
+              f"AND source_file IS NOT NULL AND {ny_wall('acceptanceDateTime')} >= TIMESTAMP '2024-01-01 00:00:00') "
+              f"GROUP BY 1",
+})
+_ORDER[:] = list(CTES)
+
+STATEMENTS.update({
+    "scan_archive": "SELECT member, body AS json, (starts_with(member, 'CIK') AND ends_with(member, '.json') "
+                    "AND NOT contains(member, '-submissions-')) AS is_primary FROM archive_members",
+    "unresolved_blocks": compose("SELECT * FROM blocks", "blocks"),
+    "block_targets": compose("SELECT f.cik::BIGINT AS cik, f.accessionNumber AS accession_number, "
+                             "f.acceptanceDateTime AS zip_text, f.source_file FROM filings f JOIN blocks b "
+                             "ON f.source_file = b.source_file AND f.cik = b.cik", "blocks"),
+    "header_queue": f"SELECT cik, accession_number, '{HEADER_BASE}/' || cik || '/' || replace(accession_number, '-', '') "
+                    f"|| '/' || accession_number || '.hdr.sgml' AS source_url FROM (SELECT accessionNumber AS accession_number, "
+                    f"min(TRY_CAST(cik AS BIGINT)) AS cik FROM filings WHERE accessionNumber IS NOT NULL GROUP BY 1)",
+    "suspicious_clock_screen": f"SELECT cik, accessionNumber, form, timestamp_provenance, t AS ny_clock, outside_hours, "
+                               f"midnight FROM (SELECT *, {ny_wall('acceptanceDateTime')} AS t, "
+                               f"(hour(t) < 6 OR hour(t) >= 22) AND coalesce(form <> 'EFFECT', true) AS outside_hours, "
+                               f"CAST(t AS TIME) = TIME '00:00:00' AS midnight FROM prior_release "
+                               f"WHERE acceptanceDateTime IS NOT NULL) WHERE outside_hours OR midnight",
+    "release_population": "SELECT count(*) AS rows_n, count(*) - count(*) FILTER (WHERE starts_with(timestamp_provenance, "
+                          "'unresolved')) AS supported_rows, count(*) FILTER (WHERE starts_with(timestamp_provenance, "
+                          "'unresolved')) AS unresolved_rows FROM prior_release",
+    "validate_candidate": "SELECT count(*) AS rows_n, count(*) > 0 AS valid FROM prior_release",
+    "merge_header_evidence": "SELECT DISTINCT accession_number, acceptance_datetime, error, source_url, retrieved_at FROM sgml_obs",
+    "merge_live_evidence": "SELECT DISTINCT source_url, accession_number, acceptance_datetime_text, retrieved_at FROM live_obs",
+    "release_provenance_profile": "SELECT timestamp_provenance, timestamp_interpretation, year(filingDate)::INTEGER AS filing_year, "
+                                  "count(*) AS rows_n, count(DISTINCT accessionNumber) AS accessions, "
+                                  "count(*) FILTER (WHERE acceptanceDateTime IS NULL) AS null_instants "
+                                  "FROM prior_release GROUP BY ALL",
+    "header_clock_conflicts": f"SELECT h.a AS accession_number, h.hcs AS header_clocks, "
+                              f"coalesce(p.ps, []::TIMESTAMPTZ[]) AS prior_instants FROM "
+                              f"(SELECT accession_number AS a, list_sort(list_distinct(list(acceptance_datetime))) AS hcs "
+                              f"FROM sgml_obs WHERE acceptance_datetime IS NOT NULL AND error IS NULL GROUP BY 1) h "
+                              f"LEFT JOIN (SELECT accessionNumber AS a, list_sort(list_distinct(list(acceptanceDateTime))) AS ps "
+                              f"FROM prior_release WHERE timestamp_provenance IN {SUPPORTED} AND acceptanceDateTime IS NOT NULL "
+                              f"GROUP BY 1) p ON h.a = p.a WHERE len(h.hcs) > 1 OR EXISTS (SELECT 1 FROM prior_release r "
+                              f"WHERE r.accessionNumber = h.a AND r.timestamp_provenance IN {SUPPORTED} "
+                              f"AND r.acceptanceDateTime IS NOT NULL AND r.acceptanceDateTime <> {ny('h.hcs[1]')})",
+    "pair_step_counts": compose("SELECT 'snapshot' AS method, count(*) AS accessions, coalesce(sum(g.n), 0)::BIGINT AS rows_n "
+                                "FROM snap_p s JOIN cur_groups g ON s.a = g.a UNION ALL SELECT 'duplicates', count(*), "
+                                "coalesce(sum(g.n), 0)::BIGINT FROM cross_p x JOIN cur_groups g ON x.a = g.a",
+                                "snap_p", "cross_p", "cur_groups"),
+    "release_changes": compose(
+        f"SELECT o.cik, o.accessionNumber, o.source_file, o.i AS old_instant, n.i AS new_instant, o.p AS old_provenance, "
+        f"n.p AS new_provenance FROM (SELECT DISTINCT cik, accessionNumber, source_file, acceptanceDateTime AS i, "
+        f"timestamp_provenance AS p FROM prior_release WHERE accessionNumber IS NOT NULL) o JOIN "
+        f"(SELECT DISTINCT cik, accessionNumber, source_file, CASE WHEN res THEN ri ELSE {ny('c')} END AS i, "
+        f"CASE WHEN res THEN rp WHEN acceptanceDateTime IS NULL OR acceptanceDateTime = '' THEN 'raw_missing' "
+        f"ELSE 'unresolved_raw_as_eastern' END AS p FROM released WHERE accessionNumber IS NOT NULL) n "
+        f"ON o.cik = n.cik AND o.accessionNumber = n.accessionNumber AND o.source_file = n.source_file "
+        f"WHERE o.i IS DISTINCT FROM n.i OR o.p IS DISTINCT FROM n.p", "released"),
+    "anchor_probe_queue": compose(
+        "SELECT DISTINCT source_url, retrieved_at, accession_number FROM (SELECT source_url, retrieved_at, "
+        "unnest([min(accession_number), max(accession_number)]) AS accession_number FROM live_obs l "
+        "WHERE NOT EXISTS (SELECT 1 FROM rules2 r WHERE r.source_url = l.source_url AND r.observation_version = l.retrieved_at) "
+        "AND NOT EXISTS (SELECT 1 FROM filings f WHERE f.accessionNumber = l.accession_number "
+        "AND f.form IN ('CORRESP', 'UPLOAD', 'DRSLTR')) GROUP BY 1, 2) WHERE accession_number IS NOT NULL", "rules2"),
+})
