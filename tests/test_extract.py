@@ -101,3 +101,19 @@ def test_recent_filings_match_python(spark, data_dir):
     got = snapshot_tables(members)["filings"].where("source_file NOT LIKE '%-submissions-%'").select(
         "cik", "source_file", "accessionNumber", "acceptanceDateTime").collect()
     assert sorted((tuple(r) for r in got), key=repr) == expected
+
+
+def test_zip_archive_source(spark, scratch):
+    import zipfile
+
+    from clockfix.sources.zip_archive import read_zip_members
+
+    path = f"{scratch}/archive.zip"
+    members = {f"CIK{i:010d}.json": doc(i, {"accessionNumber": [f"a{i}"], "acceptanceDateTime": ["t"]}) for i in range(1, 6)}
+    with zipfile.ZipFile(path, "w") as archive:
+        for name, body in members.items():
+            archive.writestr(name, body)
+    df = read_zip_members(spark, path, members_per_partition=2)
+    assert df.rdd.getNumPartitions() == 3
+    assert {r.member: r.body for r in df.collect()} == members
+    assert snapshot_tables(df)["filings"].count() == 5
