@@ -62,7 +62,8 @@ def prior_summary(prior: DataFrame) -> DataFrame:
 
     Over supported rows: smallest instant, distinct instant count, NULL-instant rows, sorted
     provenances and reference ids, the strongest provenance and, when unanimous (exactly one
-    instant, no NULL), ``prior_instant``. Over all rows: ``reference_instant`` when every row
+    instant, no NULL), ``prior_instant``. An accession's previous rows are few, so its sets are
+    collected in one partial aggregation rather than with an extra distinct-count shuffle. Over all rows: ``reference_instant`` when every row
     carries one and the same instant, and the sorted provenances joined by ', '.
     """
     rows = prior_rows(prior).where(F.col("accession").isNotNull())
@@ -72,7 +73,7 @@ def prior_summary(prior: DataFrame) -> DataFrame:
         F.min(F.when(sup, inst)).alias("consensus_instant"),
         F.max(F.when(sup, inst)).alias("consensus_max"),
         F.count_if(sup & inst.isNull()).alias("consensus_invalid"),
-        F.count_distinct(F.when(sup, inst)).alias("instant_count"),
+        F.size(F.collect_set(F.when(sup, inst))).cast("bigint").alias("instant_count"),
         F.sort_array(F.collect_set(F.when(sup, prov))).alias("inherited_provenances"),
         F.sort_array(F.collect_set(F.when(sup, F.col("reference_id")))).alias("inherited_reference_ids"),
         F.min(F.when(sup, F.struct(provenance_rank(prov).alias("r"), prov.alias("p")))).alias("best"),

@@ -17,6 +17,7 @@ from clockfix.plans import audit_job, collection_job, extract_job, reconcile_job
 from clockfix.plans.reconcile import Reconciliation
 from clockfix.session import work_folder
 from clockfix.sources import tables
+from clockfix.sources.lineage import lineage_of
 from clockfix.streaming import compaction
 
 
@@ -421,4 +422,6 @@ def release_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_release(spark: SparkSession, folder: str) -> DataFrame:
     """The whole correction written with its diagnostics; returns the written release."""
-    return reconcile_job.reconcile(spark, reconciliation(spark, folder), _work(spark, "release"))
+    roles = {"raw": ["filings"], "previous": ["prior_release"], "live": ["live_obs"], "sgml": ["sgml_obs"]}
+    inputs = lineage_of(spark, {role: [tables.table_path(folder, n) for n in names] for role, names in roles.items()})
+    return reconcile_job.reconcile(spark, reconciliation(spark, folder), _work(spark, "release"), inputs=inputs)

@@ -20,13 +20,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clockfix.functions.clocks import ny_instant, utc_instant
 from clockfix.operators import carry, inference, pairs, resolve
 from clockfix.operators.seed import seed_release
+from clockfix.session import checkpoint_root
 from clockfix.sources.tables import narrow_live, narrow_sgml
 
 PRIOR_REQUIRED = {"accessionNumber": None, "acceptanceDateTime": ("timestamp",),
@@ -375,29 +375,27 @@ class Reconciliation:
 
     # ---------------------------------------------------------------------- persistence
     def _stage(self, name: str, build) -> DataFrame:
-        """A stage read by several later steps, kept (memory, spilling to disk) once computed
-        so that it is not recomputed for each consumer; a lost executor recomputes only its
-        own partitions."""
+        """A stage read by several later steps. With ``reuse`` it is checkpointed into the
+        session's checkpoint folder when first needed, so later steps read it instead of
+        recomputing it, its lineage is cut, and nothing is pinned in executor memory."""
         if name not in self._stages:
             df = build()
-            self._stages[name] = df.persist(StorageLevel.MEMORY_AND_DISK) if self.reuse else df
+            if self.reuse:
+                checkpoint_root(self.spark)
+                df = df.checkpoint(eager=True)
+            self._stages[name] = df
         return self._stages[name]
 
-    def release_stages(self) -> None:
-        """Drop the kept stages."""
-        for df in self._stages.values():
-            df.unpersist()
-
     def persist_stages(self) -> "Reconciliation":
-        """Checkpoint the reused stages (first pass, rules, judged candidates, resolution) into
-        the session's checkpoint folder, so that the release and the nine diagnostics do not
-        recompute them and a lost executor does not replay the whole lineage."""
-        for name in ("prior_summary", "first_pass", "first_rules", "second_rules", "second_judged", "resolved"):
-            df = getattr(self, name)
-            self._stages[name] = df.checkpoint(eager=True)
-            df.unpersist()
-            if name in self.__dict__:
-                self.__dict__[name] = self._stages[name]
+        """Checkpoint the reused stages (first pass, rules, judged candidates, resolution) now,
+        so that the release and the nine diagnostics read them and a lost executor does not
+        replay the whole lineage."""
+        reuse, self.reuse = self.reuse, True
+        try:
+            for name in ("prior_summary", "first_pass", "first_rules", "second_rules", "second_judged", "resolved"):
+                getattr(self, name)
+        finally:
+            self.reuse = reuse
         return self
 
     def diagnostics(self) -> dict[str, DataFrame]:

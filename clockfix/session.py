@@ -34,8 +34,10 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str = "local[*]", app: str = "clockfix",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     builder = SparkSession.builder.master(master).appName(app).config("spark.ui.enabled", "false")
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
