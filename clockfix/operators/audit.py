@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clockfix.functions.clocks import ny_instant
+from clockfix.functions.sampling import smallest_by_hash
 from clockfix.functions.stats import binomial_upper_bound
 from clockfix.functions.vocabulary import MISSING_TAG_ERROR
 from clockfix.operators.collection import latest_attempts
@@ -23,28 +24,31 @@ def with_positions(release: DataFrame) -> DataFrame:
     offsets = per_file.select(
         "_file", (F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
-    positioned = located.join(F.broadcast(offsets), "_file")
+    positioned = located.join(offsets, "_file")
     return positioned.withColumn("sample_row", (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_row")).cast("bigint")).drop(
         "_file", "_row", "_offset")
 
 
-def draw_sample(positioned: DataFrame, n: int, seed: int) -> DataFrame:
-    """``n`` distinct rows, the same ones for the same input, size and seed.
-
-    Rows are ranked by a seeded 64-bit hash of their position; the top-``n`` selection keeps at
-    most ``n`` rows per partition before the final merge.
-    """
+def draw_sample(positioned: DataFrame, n: int, seed: int, population: int) -> DataFrame:
+    """``n`` distinct rows, the same ones for the same input, size and seed: those with the
+    smallest seeded 64-bit hash of their position."""
     key = F.xxhash64(F.lit(int(seed)), F.col("sample_row"))
-    chosen = positioned.orderBy(key, F.col("sample_row")).limit(n)
+    chosen = smallest_by_hash(positioned, key, "sample_row", n, population)
     return chosen.select("sample_row", "cik", "accessionNumber", "source_file", "form",
                          F.col("acceptanceDateTime").alias("predicted"), "timestamp_provenance")
 
 
+BROADCAST_SAMPLE_ROWS = 1_000_000
+
+
 def sampled_log(sample: DataFrame, log: DataFrame) -> DataFrame:
-    """Log rows of sampled accessions; the sample is bounded by its size, so it is broadcast."""
+    """Log rows of sampled accessions. A saved sample's size is read from its files; up to
+    ``BROADCAST_SAMPLE_ROWS`` accessions are broadcast, a larger sample is joined normally."""
     accs = sample.where(F.col("accessionNumber").isNotNull()).select(
         F.col("accessionNumber").alias("accession_number")).distinct()
-    return log.join(F.broadcast(accs), "accession_number", "left_semi")
+    if sample.count() <= BROADCAST_SAMPLE_ROWS:
+        accs = F.broadcast(accs)
+    return log.join(accs, "accession_number", "left_semi")
 
 
 def audit_targets(sample: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clockfix.functions.clocks import ny_clock
+from clockfix.functions.sampling import smallest_by_hash
 from clockfix.functions.vocabulary import (
     FALLBACK_PROVENANCES,
     HEADER_ARCHIVE,
@@ -44,15 +45,14 @@ def unresolved_blocks(release: DataFrame, raw: DataFrame, since: str = "2024-01-
 def sample_blocks(blocks: DataFrame, n: int | None = None, seed: int = 0) -> DataFrame:
     """A repeatable uniform sample of ``min(n, blocks)`` blocks; all blocks without ``n``.
 
-    Blocks are ordered by a seeded hash of their name and the first ``n`` kept (a top-``n``
-    that each partition pre-selects, bounded by ``n``).
+    Blocks are ranked by a seeded hash of their name and the first ``n`` kept.
     """
     if n is None:
         return blocks
     if n <= 0:
         raise ValueError("the sample size must be positive")
     key = F.xxhash64(F.lit(int(seed)), F.col("source_file"))
-    return blocks.orderBy(key, F.col("source_file")).limit(n)
+    return smallest_by_hash(blocks, key, "source_file", n, blocks.count())
 
 
 def block_targets(raw: DataFrame, blocks: DataFrame) -> DataFrame:

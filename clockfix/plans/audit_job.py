@@ -33,7 +33,7 @@ def freeze_sample(spark: SparkSession, release_path: str, folder: str, n: int =
     population = release.count()
     if not 0 < n <= population:
         raise ValueError(f"sample size {n} must be positive and at most the {population} release rows")
-    sample = audit.draw_sample(audit.with_positions(release), n, seed)
+    sample = audit.draw_sample(audit.with_positions(release), n, seed, population)
     sample.write.mode("errorifexists").parquet(f"{folder}/sample")
     saved = spark.read.parquet(f"{folder}/sample")
     saved.coalesce(1).write.mode("errorifexists").option("header", True).csv(f"{folder}/sample_csv")

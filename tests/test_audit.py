@@ -63,3 +63,17 @@ def test_sample_rows_match_positions(spark, scratch):
     assert len({r.sample_row for r in sample}) == 20
     assert all(ordered[r.sample_row] == r.cik for r in sample)
     assert stored.count() == 50
+
+
+def test_hash_threshold_equals_full_ordering(spark):
+    from pyspark.sql import functions as F
+
+    from clockfix.functions.sampling import smallest_by_hash
+
+    df = spark.range(5000).withColumnRenamed("id", "row")
+    key = F.xxhash64(F.lit(5), F.col("row"))
+    expected = [r.row for r in df.orderBy(key, "row").limit(37).collect()]
+    got = [r.row for r in smallest_by_hash(df, key, "row", 37, 5000).orderBy(key, "row").collect()]
+    assert got == expected
+    small = [r.row for r in smallest_by_hash(df, key, "row", 37, 10).collect()]
+    assert sorted(small) == sorted(expected)
