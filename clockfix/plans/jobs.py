@@ -17,18 +17,30 @@ from clockfix.plans import audit_job, collection_job, extract_job, reconcile_job
 from clockfix.plans.reconcile import Reconciliation
 from clockfix.session import work_folder
 from clockfix.sources import tables
-from clockfix.sources.lineage import lineage_of
+from clockfix.sources.lineage import identity_digest, lineage_of
 from clockfix.streaming import compaction
 
 
-def reconciliation(spark: SparkSession, folder: str, with_old: bool = True) -> Reconciliation:
-    """A correction over the folder's filings, old_filings, prior_release, live_obs and sgml_obs."""
-    def read(name: str) -> DataFrame:
-        return tables.read_table(spark, folder, name)
+CORRECTION_INPUTS = ("filings", "old_filings", "prior_release", "live_obs", "sgml_obs")
+_RUNS: dict[tuple, Reconciliation] = {}
+
 
-    return Reconciliation(
-        raw=read("filings"), prior=read("prior_release"), live=read("live_obs"), sgml=read("sgml_obs"),
-        old_raw=read("old_filings") if with_old else None)
+def reconciliation(spark: SparkSession, folder: str, with_old: bool = True) -> Reconciliation:
+    """A correction over the folder's filings, old_filings, prior_release, live_obs and sgml_obs.
+
+    Jobs of one application share the correction run (and its checkpointed stages) while every
+    input file keeps its path, size and modification time; changed inputs start a new run.
+    """
+    identity = identity_digest(lineage_of(spark, {n: [tables.table_path(folder, n)] for n in CORRECTION_INPUTS}))
+    key = (spark.sparkContext.applicationId, folder, with_old, identity)
+    if key not in _RUNS:
+        def read(name: str) -> DataFrame:
+            return tables.read_table(spark, folder, name)
+
+        _RUNS[key] = Reconciliation(
+            raw=read("filings"), prior=read("prior_release"), live=read("live_obs"), sgml=read("sgml_obs"),
+            old_raw=read("old_filings") if with_old else None)
+    return _RUNS[key]
 
 
 # ------------------------------------------------------------------------ correction
