@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -382,7 +383,11 @@ class Reconciliation:
             df = build()
             if self.reuse:
                 checkpoint_root(self.spark)
-                df = df.checkpoint(eager=True)
+                # Kept while the checkpoint is written, so the stage is computed once rather
+                # than once for the count and again for the files.
+                kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+                df = kept.checkpoint(eager=True)
+                kept.unpersist()
             self._stages[name] = df
         return self._stages[name]
 
