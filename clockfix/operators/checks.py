@@ -57,3 +57,24 @@ def release_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     changed = ~F.col("old_instant").eqNullSafe(F.col("new_instant")) | ~F.col("old_provenance").eqNullSafe(
         F.col("new_provenance"))
     return joined.where(changed).select(*key, "old_instant", "new_instant", "old_provenance", "new_provenance")
+
+
+def release_evidence_coverage(release: DataFrame, sgml: DataFrame, live: DataFrame) -> DataFrame:
+    """Per provenance and filing year: release rows, and those whose accession has a valid
+    header observation, a live observation, or either; where further collection would pay off.
+
+    Evidence is first reduced to one row per accession (map-side combined), so the join with
+    the release sees at most one evidence row per accession.
+    """
+    headers = _valid(sgml).select(F.col("accession_number").alias("accessionNumber"),
+                                  F.lit(True).alias("h"), F.lit(False).alias("l"))
+    seen_live = live.where(F.col("accession_number").isNotNull()).select(
+        F.col("accession_number").alias("accessionNumber"), F.lit(False).alias("h"), F.lit(True).alias("l"))
+    evidence = headers.unionByName(seen_live).groupBy("accessionNumber").agg(
+        F.max("h").alias("has_header"), F.max("l").alias("has_live"))
+    year = F.year("filingDate") if "filingDate" in release.columns else F.lit(None).cast("int")
+    joined = release.join(evidence, "accessionNumber", "left")
+    header, live_seen = F.coalesce(F.col("has_header"), F.lit(False)), F.coalesce(F.col("has_live"), F.lit(False))
+    return joined.groupBy("timestamp_provenance", year.alias("filing_year")).agg(
+        F.count(F.lit(1)).alias("rows_n"), F.count_if(header).alias("with_header"),
+        F.count_if(live_seen).alias("with_live"), F.count_if(header | live_seen).alias("with_any"))

@@ -351,3 +351,13 @@ STATEMENTS.update({
         "AND NOT EXISTS (SELECT 1 FROM filings f WHERE f.accessionNumber = l.accession_number "
         "AND f.form IN ('CORRESP', 'UPLOAD', 'DRSLTR')) GROUP BY 1, 2) WHERE accession_number IS NOT NULL", "rules2"),
 })
+
+STATEMENTS["release_evidence_coverage"] = (
+    "SELECT r.timestamp_provenance, year(r.filingDate)::INTEGER AS filing_year, count(*) AS rows_n, "
+    "count(*) FILTER (WHERE h.a IS NOT NULL) AS with_header, count(*) FILTER (WHERE l.a IS NOT NULL) AS with_live, "
+    "count(*) FILTER (WHERE h.a IS NOT NULL OR l.a IS NOT NULL) AS with_any FROM prior_release r "
+    "LEFT JOIN (SELECT DISTINCT accession_number AS a FROM sgml_obs WHERE acceptance_datetime IS NOT NULL "
+    "AND error IS NULL) h ON r.accessionNumber = h.a "
+    "LEFT JOIN (SELECT DISTINCT accession_number AS a FROM live_obs WHERE accession_number IS NOT NULL) l "
+    "ON r.accessionNumber = l.a GROUP BY ALL"
+)

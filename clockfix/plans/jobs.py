@@ -437,3 +437,9 @@ def reconcile_release(spark: SparkSession, folder: str) -> DataFrame:
     roles = {"raw": ["filings"], "previous": ["prior_release"], "live": ["live_obs"], "sgml": ["sgml_obs"]}
     inputs = lineage_of(spark, {role: [tables.table_path(folder, n) for n in names] for role, names in roles.items()})
     return reconcile_job.reconcile(spark, reconciliation(spark, folder), _work(spark, "release"), inputs=inputs)
+
+
+def release_evidence_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Release rows with header or live evidence, per provenance and filing year."""
+    return checks.release_evidence_coverage(_read(spark, folder, "prior_release"), _read(spark, folder, "sgml_obs"),
+                                            _read(spark, folder, "live_obs"))

@@ -63,3 +63,12 @@ def read_zip_members(spark, path: str, members_per_partition: int = 1000):
     spark.dataSource.register(ZipArchiveDataSource)
     return (spark.read.format("zip_members").option("path", path)
             .option("membersPerPartition", members_per_partition).load())
+
+
+def read_member_folder(spark, path: str):
+    """Members of an unpacked archive folder as (member, body) rows: one row per JSON file,
+    named by its file name, each file read whole by one task."""
+    from pyspark.sql import functions as F
+
+    files = spark.read.option("wholetext", True).option("pathGlobFilter", "*.json").text(path)
+    return files.select(F.col("_metadata.file_name").alias("member"), F.col("value").alias("body"))

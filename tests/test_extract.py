@@ -117,3 +117,17 @@ def test_zip_archive_source(spark, scratch):
     assert df.rdd.getNumPartitions() == 3
     assert {r.member: r.body for r in df.collect()} == members
     assert snapshot_tables(df)["filings"].count() == 5
+
+
+def test_unpacked_member_folder(spark, scratch):
+    import pathlib
+
+    from clockfix.sources.zip_archive import read_member_folder
+
+    folder = pathlib.Path(scratch) / "members"
+    folder.mkdir()
+    body = doc(7, {"accessionNumber": ["a"], "acceptanceDateTime": ["t"]})
+    (folder / "CIK0000000007.json").write_text(body)
+    (folder / "notes.txt").write_text("not a member")
+    rows = read_member_folder(spark, str(folder)).collect()
+    assert [(r.member, r.body) for r in rows] == [("CIK0000000007.json", body)]
