@@ -25,3 +25,10 @@ def seed_release(raw: DataFrame) -> DataFrame:
     cols = [ny_instant("_clock").alias(c) if c == "acceptanceDateTime" else F.col(c) for c in raw.columns]
     return parsed.select(*cols, provenance.alias("timestamp_provenance"),
                          F.col("accessionNumber").alias("timestamp_reference_id"))
+
+
+def write_seed_release(raw: DataFrame, out: str) -> DataFrame:
+    """Write the seeded release to ``out`` (refusing an existing output) and return it as written."""
+    release = seed_release(raw)
+    release.write.mode("errorifexists").parquet(out)
+    return raw.sparkSession.read.parquet(out)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clockfix.operators import audit, checks, collection, extract, live_files, pairs, release, scoring
 from clockfix.operators.pairs import clock_groups as _clock_groups
-from clockfix.operators.seed import seed_release
+from clockfix.operators.seed import write_seed_release
 from clockfix.plans import audit_job, collection_job, extract_job, reconcile_job, release_job
 from clockfix.plans.reconcile import Reconciliation
 from clockfix.session import work_folder
@@ -59,7 +59,9 @@ def interpret_clocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seed_prior_release(spark: SparkSession, folder: str) -> DataFrame:
-    return seed_release(tables.read_table(spark, folder, "filings")).select(
+    """A first previous release seeded from the raw snapshot, written to a new folder."""
+    written = write_seed_release(tables.read_table(spark, folder, "filings"), f"{work_folder(spark, 'seed')}/release")
+    return written.select(
         "cik", "accessionNumber", "source_file", "form", "acceptanceDateTime", "timestamp_provenance",
         "timestamp_reference_id")
 

@@ -193,3 +193,16 @@ def test_row_count_and_repeats_are_kept(spark):
     r, rows = run(spark, raw)
     assert len(rows) == 4
     assert r.release().where(F.col("timestamp_provenance") == "cross_cik_pair").count() == 3
+
+
+def test_seed_refuses_text_less_input_and_existing_output(spark, scratch):
+    import pytest
+
+    from clockfix.operators.seed import write_seed_release
+
+    raw = spark.createDataFrame([raw_row("A", t("12:00"))], RAW)
+    write_seed_release(raw, f"{scratch}/seed")
+    with pytest.raises(Exception):
+        write_seed_release(raw, f"{scratch}/seed")
+    with pytest.raises(TypeError):
+        seed_release(raw.withColumn("acceptanceDateTime", F.current_timestamp()))
