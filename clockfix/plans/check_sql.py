@@ -361,3 +361,47 @@ STATEMENTS["release_evidence_coverage"] = (
     "LEFT JOIN (SELECT DISTINCT accession_number AS a FROM live_obs WHERE accession_number IS NOT NULL) l "
     "ON r.accessionNumber = l.a GROUP BY ALL"
 )
+
+MISSING_TAG = "ValueError: ACCEPTANCE-DATETIME tag not found"
+PRIMARY = "(starts_with(member, 'CIK') AND ends_with(member, '.json') AND NOT contains(member, '-submissions-'))"
+
+STATEMENTS.update({
+    "latest_attempts": "SELECT accession_number, cik, acceptance_datetime, retrieved_at, error, origin FROM "
+                       "(SELECT DISTINCT accession_number, cik, acceptance_datetime, retrieved_at, error, origin FROM sgml_obs) "
+                       "QUALIFY row_number() OVER (PARTITION BY accession_number ORDER BY retrieved_at DESC) = 1",
+    "pending_blocks": compose(
+        "SELECT b.source_file, b.cik, coalesce(s.attempts, 0) AS attempts FROM blocks b LEFT JOIN "
+        "(SELECT block_name, count(*) AS attempts, (list(error ORDER BY retrieved_at DESC))[1] AS latest_error "
+        "FROM block_reports GROUP BY 1) s ON b.source_file = s.block_name "
+        "WHERE s.block_name IS NULL OR (s.latest_error IS NOT NULL AND s.attempts < 2)", "blocks"),
+    "plan_header_collection": f"SELECT t.cik, t.a AS accession_number, '{HEADER_BASE}/' || t.cik || '/' || "
+                              f"replace(t.a, '-', '') || '/' || t.a || '.hdr.sgml' AS source_url FROM "
+                              f"(SELECT accessionNumber AS a, min(cik)::BIGINT AS cik FROM prior_release "
+                              f"WHERE timestamp_provenance IN {FALLBACK} AND accessionNumber IS NOT NULL GROUP BY 1) t "
+                              f"LEFT JOIN (SELECT accession_number, count(*) AS attempts, "
+                              f"(list(error ORDER BY retrieved_at DESC))[1] AS latest_error FROM sgml_obs GROUP BY 1) s "
+                              f"ON t.a = s.accession_number WHERE s.accession_number IS NULL OR (s.latest_error IS NOT NULL "
+                              f"AND s.latest_error <> '' AND NOT starts_with(s.latest_error, '{MISSING_TAG}') AND s.attempts < 2)",
+    "verify_release_against_headers": f"SELECT r.timestamp_provenance, count(*) AS rows_n, count(*) FILTER (WHERE "
+                                      f"r.acceptanceDateTime = {ny('h.hc')}) AS agree, count(*) - count(*) FILTER (WHERE "
+                                      f"r.acceptanceDateTime = {ny('h.hc')}) AS disagree FROM prior_release r JOIN "
+                                      f"(SELECT accession_number, arg_max(acceptance_datetime, retrieved_at) AS hc FROM sgml_obs "
+                                      f"WHERE acceptance_datetime IS NOT NULL AND error IS NULL GROUP BY 1) h "
+                                      f"ON r.accessionNumber = h.accession_number GROUP BY 1",
+    "compact_observations": "SELECT accession_number, cik, acceptance_datetime, source_url, retrieved_at, error, origin "
+                            "FROM sgml_obs",
+    "extract_tickers": f"SELECT TRY_CAST(json_extract_string(body, '$.cik') AS INTEGER) AS cik, member AS source_file, "
+                       f"json_extract_string(body, '$.tickers[' || i || ']') AS ticker, "
+                       f"json_extract_string(body, '$.exchanges[' || i || ']') AS exchange FROM archive_members, "
+                       f"range(greatest(coalesce(json_array_length(body, '$.tickers'), 0), "
+                       f"coalesce(json_array_length(body, '$.exchanges'), 0))::BIGINT) AS p(i) WHERE {PRIMARY}",
+    "extract_former_names": f"SELECT TRY_CAST(json_extract_string(body, '$.cik') AS INTEGER) AS cik, member AS source_file, "
+                            f"json_extract_string(body, '$.formerNames[' || i || '].name') AS name, "
+                            f"CASE WHEN regexp_full_match(substr(json_extract_string(body, '$.formerNames[' || i || '].from'), 1, 10), "
+                            f"'\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(substr(json_extract_string(body, '$.formerNames[' || i || "
+                            f"'].from'), 1, 10) AS DATE) END AS \"from\", "
+                            f"CASE WHEN regexp_full_match(substr(json_extract_string(body, '$.formerNames[' || i || '].to'), 1, 10), "
+                            f"'\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST(substr(json_extract_string(body, '$.formerNames[' || i || "
+                            f"'].to'), 1, 10) AS DATE) END AS \"to\" FROM archive_members, "
+                            f"range(coalesce(json_array_length(body, '$.formerNames'), 0)::BIGINT) AS p(i) WHERE {PRIMARY}",
+})
