@@ -405,3 +405,67 @@ STATEMENTS.update({
                             f"'].to'), 1, 10) AS DATE) END AS \"to\" FROM archive_members, "
                             f"range(coalesce(json_array_length(body, '$.formerNames'), 0)::BIGINT) AS p(i) WHERE {PRIMARY}",
 })
+
+
+def _json_date(expr: str) -> str:
+    head = f"substr({expr}, 1, 10)"
+    return f"(CASE WHEN regexp_full_match({head}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST({head} AS DATE) END)"
+
+
+def _json_flag(expr: str) -> str:
+    v = f"lower(trim({expr}))"
+    return f"(CASE WHEN {v} IN ('1', 'true') THEN true WHEN {v} IN ('0', 'false') THEN false END)"
+
+
+def _text(path: str) -> str:
+    """A member's JSON value at ``path`` (an SQL expression yielding the path) as text."""
+    return f"json_extract_string(body, {path})"
+
+
+def _at(prefix: str, key: str) -> str:
+    """Path of element i of an array inside the member, e.g. $.filings.recent.form[i]."""
+    return f"'{prefix}[' || i || ']{key}'"
+
+
+def _key(name: str) -> str:
+    """A top-level key of the member as text."""
+    return _text(f"'$.{name}'")
+
+
+_CIK = f"TRY_CAST(trim({_key('cik')}) AS INTEGER)"
+_LONGEST_RECENT = ("list_max(list_transform(map_values(CAST(json_extract(body, '$.filings.recent') "
+                   "AS MAP(VARCHAR, JSON))), lambda v: coalesce(json_array_length(v), 0)))")
+
+
+def _recent(key: str) -> str:
+    return _text(_at(f"$.filings.recent.{key}", ""))
+
+
+def _address(k: str, field: str) -> str:
+    return _text(f"'$.addresses.' || {k} || '.{field}'")
+
+
+STATEMENTS.update({
+    "explode_filings": f"SELECT {_CIK} AS cik, member AS source_file, "
+                       f"{_recent('accessionNumber')} AS accessionNumber, {_json_date(_recent('filingDate'))} AS filingDate, "
+                       f"{_recent('acceptanceDateTime')} AS acceptanceDateTime, {_recent('form')} AS form, "
+                       f"TRY_CAST(trim({_recent('size')}) AS BIGINT) AS size, {_json_flag(_recent('isXBRL'))} AS isXBRL "
+                       f"FROM archive_members, range(coalesce({_LONGEST_RECENT}, 0)::BIGINT) AS p(i) WHERE {PRIMARY}",
+    "extract_companies": f"SELECT {_CIK} AS cik, member AS source_file, {_key('name')} AS name, "
+                         f"TRY_CAST(trim({_key('sic')}) AS INTEGER) AS sic, "
+                         f"{_json_flag(_key('insiderTransactionForOwnerExists'))} AS insiderTransactionForOwnerExists, "
+                         f"{_json_flag(_key('insiderTransactionForIssuerExists'))} AS insiderTransactionForIssuerExists "
+                         f"FROM archive_members WHERE {PRIMARY}",
+    "extract_addresses": f"SELECT {_CIK} AS cik, member AS source_file, k AS address_type, {_address('k', 'city')} AS city, "
+                         f"{_address('k', 'stateOrCountry')} AS stateOrCountry, "
+                         f"{_json_flag(_address('k', 'isForeignLocation'))} AS isForeignLocation FROM archive_members, "
+                         f"unnest(coalesce(json_keys(json_extract(body, '$.addresses')), []::VARCHAR[])) AS u(k) "
+                         f"WHERE {PRIMARY}",
+    "extract_file_refs": f"SELECT {_CIK} AS cik, member AS source_file, {_text(_at('$.filings.files', '.name'))} AS name, "
+                         f"TRY_CAST(trim({_text(_at('$.filings.files', '.filingCount'))}) AS BIGINT) AS filingCount, "
+                         f"{_json_date(_text(_at('$.filings.files', '.filingFrom')))} AS filingFrom, "
+                         f"{_json_date(_text(_at('$.filings.files', '.filingTo')))} AS filingTo, "
+                         f"{_text(_at('$.filings.files', '.name'))} IN (SELECT member FROM archive_members) AS available "
+                         f"FROM archive_members, range(coalesce(json_array_length(body, '$.filings.files'), 0)::BIGINT) "
+                         f"AS p(i) WHERE {PRIMARY}",
+})
