@@ -58,16 +58,15 @@ def scan_archive(members: DataFrame) -> DataFrame:
 
 
 def primaries(members: DataFrame) -> DataFrame:
-    """Primary documents parsed into a top-level string map, with the company's integer cik."""
+    """Primary documents parsed (once) into a top-level string map, with the company's cik."""
     docs = members.where(is_primary(F.col("member"))).select(
-        F.col("member").alias("source_file"), "body", F.from_json(F.col("body"), _STRING_MAP).alias("doc"))
-    return docs.select("source_file", "body", "doc", typed("cik", F.col("doc")["cik"]).alias("cik"))
+        F.col("member").alias("source_file"), F.from_json(F.col("body"), _STRING_MAP).alias("doc"))
+    return docs.select("source_file", "doc", typed("cik", F.col("doc")["cik"]).alias("cik"))
 
 
-def _array_fields(text: Column, where: Column) -> Column:
-    """Parallel arrays of an object as map<string, array<string>>; a field that is not an
-    array fails the job."""
-    fields = F.from_json(text, _STRING_MAP)
+def _array_fields(fields: Column, where: Column) -> Column:
+    """Parallel arrays of an object (a string map of its fields) as map<string, array<string>>;
+    a field that is not an array fails the job."""
     scalar = F.exists(F.map_values(fields), lambda v: v.isNull() | ~F.ltrim(v).startswith("["))
     arrays = F.transform_values(fields, lambda k, v: F.from_json(v, "array<string>"))
     return F.when(F.coalesce(scalar, F.lit(False)),
@@ -86,7 +85,7 @@ def _rows_of_arrays(df: DataFrame) -> DataFrame:
 def recent_filing_records(docs: DataFrame) -> DataFrame:
     """Records of every primary's recent filings (else its top-level arrays)."""
     filings = F.from_json(F.col("doc")["filings"], _STRING_MAP)
-    recent = F.coalesce(filings["recent"], F.col("body"))
+    recent = F.coalesce(F.from_json(filings["recent"], _STRING_MAP), F.col("doc"))
     with_arrays = docs.select("cik", "source_file", _array_fields(recent, F.col("source_file")).alias("arrays"))
     return _rows_of_arrays(with_arrays)
 
@@ -105,7 +104,7 @@ def history_filing_records(docs: DataFrame, members: DataFrame) -> DataFrame:
         F.col("member").isNotNull()).distinct()
     held = listed.join(members.select("member", "body"), "member")
     with_arrays = held.select("cik", F.col("member").alias("source_file"),
-                              _array_fields(F.col("body"), F.col("member")).alias("arrays"))
+                              _array_fields(F.from_json(F.col("body"), _STRING_MAP), F.col("member")).alias("arrays"))
     return _rows_of_arrays(with_arrays)
 
 

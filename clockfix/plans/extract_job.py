@@ -20,9 +20,10 @@ from clockfix.sources.lineage import read_if_exists
 TABLES = ("filings", "companies", "addresses", "tickers", "former_names", "files")
 
 
-def snapshot_tables(members: DataFrame) -> dict[str, DataFrame]:
-    """The six extracted tables of an archive (lazy)."""
-    docs = extract.primaries(members)
+def snapshot_tables(members: DataFrame, docs: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The six extracted tables of an archive (lazy). ``docs`` may hold the primaries already
+    parsed by :func:`extract.primaries`, so that the JSON is parsed once for all tables."""
+    docs = docs if docs is not None else extract.primaries(members)
     recent = extract.recent_filing_records(docs)
     history = extract.history_filing_records(docs, members)
     filing_records = recent.unionByName(history)
@@ -44,8 +45,9 @@ def extract_snapshot(spark: SparkSession, members: DataFrame, out: str) -> DataF
     """Write the six tables under ``out`` and return (table_name, row_count)."""
     if read_if_exists(spark, f"{out}/manifest", "json") is not None:
         raise FileExistsError(f"{out} already holds an extracted snapshot")
+    docs = _staged(spark, extract.primaries(members), f"{out}/staging/documents")
     manifest = []
-    for name, df in snapshot_tables(members).items():
+    for name, df in snapshot_tables(members, docs).items():
         done = read_if_exists(spark, f"{out}/staging/{name}/complete", "json")
         if done is not None:
             row = done.first()
@@ -66,6 +68,17 @@ def extract_snapshot(spark: SparkSession, members: DataFrame, out: str) -> DataF
     return spark.read.json(f"{out}/manifest").select("table_name", F.col("row_count").cast("bigint"))
 
 
+def _staged(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written once under ``folder`` (reused by a resumed run) and read back."""
+    done = read_if_exists(spark, f"{folder}/complete", "json")
+    if done is not None:
+        return spark.read.parquet(done.first()["path"])
+    path = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.json(f"{folder}/complete")
+    return spark.read.parquet(path)
+
+
 def read_snapshot(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """The tables of a completed extraction, found through its manifest."""
     manifest = read_if_exists(spark, f"{out}/manifest", "json")
