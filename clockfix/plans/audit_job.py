@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clockfix.operators import audit, collection
 from clockfix.sources.lineage import file_lineage, identity_digest, read_if_exists
