@@ -148,6 +148,18 @@ def file_ref_records(docs: DataFrame, members: DataFrame) -> DataFrame:
                          F.coalesce(F.col("_held"), F.lit(False)).alias("available"))
 
 
+def discovered_keys_by_table(records: dict[str, DataFrame], column: str = "record") -> dict[str, list[str]]:
+    """Key names seen in the records of several tables, found in one distinct aggregation."""
+    tagged = None
+    for table, df in records.items():
+        keys = df.select(F.lit(table).alias("t"), F.explode(F.map_keys(F.col(column))).alias("k"))
+        tagged = keys if tagged is None else tagged.unionByName(keys)
+    found: dict[str, list[str]] = {table: [] for table in records}
+    for r in tagged.distinct().collect():
+        found[r["t"]].append(r["k"])
+    return {table: sorted(keys) for table, keys in found.items()}
+
+
 def discovered_keys(records: DataFrame, column: str = "record") -> list[str]:
     """Key names seen in any record (a small, distinct list collected to the driver)."""
     keys = records.select(F.explode(F.map_keys(F.col(column))).alias("k")).distinct()

@@ -31,13 +31,17 @@ def snapshot_tables(members: DataFrame, docs: DataFrame | None = None) -> dict[s
     addresses = extract.address_records(docs)
     former = extract.former_name_records(docs)
     refs = extract.file_ref_records(docs, members)
+    records = {"filings": filing_records, "companies": companies, "addresses": addresses,
+               "former_names": former, "files": refs}
+    keys = extract.discovered_keys_by_table(records)
     return {
-        "filings": extract.widen_records(filing_records, "filings", ["cik", "source_file"]),
-        "companies": extract.widen_records(companies, "companies", ["cik", "source_file"]),
-        "addresses": extract.widen_records(addresses, "addresses", ["cik", "source_file", "address_type"]),
+        "filings": extract.widen_records(filing_records, "filings", ["cik", "source_file"], keys["filings"]),
+        "companies": extract.widen_records(companies, "companies", ["cik", "source_file"], keys["companies"]),
+        "addresses": extract.widen_records(addresses, "addresses", ["cik", "source_file", "address_type"],
+                                           keys["addresses"]),
         "tickers": extract.ticker_rows(docs).select(*extract.SEED_COLUMNS["tickers"]),
-        "former_names": extract.widen_records(former, "former_names", ["cik", "source_file"]),
-        "files": extract.widen_records(refs, "files", ["cik", "source_file", "available"]),
+        "former_names": extract.widen_records(former, "former_names", ["cik", "source_file"], keys["former_names"]),
+        "files": extract.widen_records(refs, "files", ["cik", "source_file", "available"], keys["files"]),
     }
 
 
