@@ -40,14 +40,17 @@ def _classified(responses: DataFrame) -> DataFrame:
         doc.getField("filings").getField("files").alias("files"))
 
 
-def match_live_responses(targets: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def match_live_responses(targets: DataFrame, responses: DataFrame,
+                         follow_history: bool = True) -> tuple[DataFrame, DataFrame]:
     """Live observations and one fetch report per block.
 
     ``targets``: (cik, accession_number, zip_text, source_file) rows of queued blocks.
     ``responses``: fetched files (source_url, retrieved_at, body, error, source_file = the
-    queued block, cik).
+    queued block, cik). Without ``follow_history`` only each block's own file is searched.
     """
     files = _classified(responses)
+    if not follow_history:
+        files = files.where(F.col("tier") == 0)
     # Listed order of history files, taken from the block's root file (its own file when the
     # block is the root).
     listed = files.where(F.col("tier") < 2).select(

@@ -17,27 +17,30 @@ def _stamp() -> str:
 
 
 def plan_live_collection(spark: SparkSession, release: DataFrame, raw: DataFrame, reports: DataFrame,
-                         folder: str, since: str = "2024-01-01", input_paths: list[str] | tuple = ()) -> DataFrame:
+                         folder: str, since: str = "2024-01-01", input_paths: list[str] | tuple = (),
+                         sample_n: int | None = None, seed: int = 0) -> DataFrame:
     """Raw rows to look up in live JSON: every row of each pending block.
 
-    The block selection is saved once with its cutoff and input identity; a rerun reuses it
-    (refusing another cutoff or changed inputs) and leaves out blocks settled by their fetch
-    reports.
+    The block selection (optionally a frozen sample of ``sample_n`` blocks) is saved once with
+    its cutoff, sample parameters and input identity; a rerun reuses it (refusing other
+    parameters or changed inputs) and leaves out blocks settled by their fetch reports.
     """
     identity = identity_digest(lineage_of(spark, {"input": list(input_paths)})) if input_paths else ""
+    params = f"{since}|{sample_n}|{seed}"
     saved = read_if_exists(spark, f"{folder}/selection_meta", "json")
     if saved is None:
-        blocks = collection.unresolved_blocks(release, raw, since)
-        blocks.write.mode("errorifexists").parquet(f"{folder}/selection")
-        selection = spark.read.parquet(f"{folder}/selection")
-        if selection.isEmpty():
+        blocks = collection.unresolved_blocks(release, raw, since).cache()
+        if blocks.isEmpty():
             raise ValueError(f"no block holds an unresolved filing on or after {since}")
-        spark.createDataFrame([(since, identity, _stamp())], "cutoff string, input_identity string, saved_at string"
+        collection.sample_blocks(blocks, sample_n, seed).write.mode("errorifexists").parquet(f"{folder}/selection")
+        blocks.unpersist()
+        selection = spark.read.parquet(f"{folder}/selection")
+        spark.createDataFrame([(params, identity, _stamp())], "parameters string, input_identity string, saved_at string"
                               ).coalesce(1).write.json(f"{folder}/selection_meta")
     else:
         meta = saved.first()
-        if (meta["cutoff"], meta["input_identity"]) != (since, identity):
-            raise ValueError("the saved block selection used another cutoff or other inputs")
+        if (meta["parameters"], meta["input_identity"]) != (params, identity):
+            raise ValueError("the saved block selection used other parameters or other inputs")
         selection = spark.read.parquet(f"{folder}/selection")
     pending = collection.pending_blocks(selection, reports)
     targets = collection.block_targets(raw, pending).select("source_file", "cik", "accession_number", "zip_text")

@@ -124,3 +124,20 @@ def test_suspicious_clock_screen(spark):
     ], "cik int, accessionNumber string, form string, timestamp_provenance string, acceptanceDateTime timestamp")
     got = {r.accessionNumber: (r.outside_hours, r.midnight) for r in collection.suspicious_clock_screen(release, 6, 22).collect()}
     assert got == {"A": (True, True), "B": (False, True), "D": (True, False)}
+
+
+def test_live_matching_without_history(spark):
+    t0 = dt.datetime(2026, 9, 1, tzinfo=UTC)
+    base = "https://data.example.test/submissions/"
+    block = "CIK0000000001-submissions-001.json"
+    own = '{"accessionNumber": ["A"], "acceptanceDateTime": ["a1"]}'
+    root = '{"cik": "1", "filings": {"recent": {"accessionNumber": ["B"], "acceptanceDateTime": ["b1"]}, "files": []}}'
+    responses = spark.createDataFrame([
+        (base + block, t0, 200, 1.0, own.encode(), None, block, 1),
+        (base + "CIK0000000001.json", t0, 200, 1.0, root.encode(), None, block, 1),
+    ], "source_url string, retrieved_at timestamp, http_status int, elapsed_ms double, body binary, error string, "
+       "source_file string, cik bigint")
+    targets = spark.createDataFrame([(1, "A", "z", block), (1, "B", "z", block)],
+                                    "cik bigint, accession_number string, zip_text string, source_file string")
+    obs, _ = live_files.match_live_responses(targets, responses, follow_history=False)
+    assert [r.accession_number for r in obs.collect()] == ["A"]

@@ -62,3 +62,19 @@ def test_block_selection_is_saved_and_guarded(spark, scratch):
         collection_job.plan_live_collection(spark, release, raw, reports, f"{scratch}/plan", since="2025-01-01")
     with pytest.raises(ValueError):
         collection_job.plan_live_collection(spark, release, raw, reports, f"{scratch}/other", since="2027-01-01")
+
+
+def test_block_sample_is_frozen_with_its_parameters(spark, scratch):
+    release = spark.createDataFrame(
+        [(f"CIK{i:010d}.json", "unresolved_raw_as_eastern", dt.datetime(2024, 5, 1, 12, tzinfo=UTC)) for i in range(1, 9)],
+        "source_file string, timestamp_provenance string, acceptanceDateTime timestamp")
+    raw = spark.createDataFrame([(i, f"A{i}", f"CIK{i:010d}.json", "t") for i in range(1, 9)],
+                                "cik int, accessionNumber string, source_file string, acceptanceDateTime string")
+    reports = spark.createDataFrame([], "block_name string, matched long, missing long, error string, requests long, "
+                                        "retrieved_at timestamp")
+    first = collection_job.plan_live_collection(spark, release, raw, reports, f"{scratch}/p", sample_n=3, seed=9)
+    again = collection_job.plan_live_collection(spark, release, raw, reports, f"{scratch}/p", sample_n=3, seed=9)
+    assert sorted(r.source_file for r in first.collect()) == sorted(r.source_file for r in again.collect())
+    assert first.select("source_file").distinct().count() == 3
+    with pytest.raises(ValueError):
+        collection_job.plan_live_collection(spark, release, raw, reports, f"{scratch}/p", sample_n=4, seed=9)
