@@ -278,8 +278,19 @@ def suspicious_clock_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------- audit
+_SAMPLES: dict[tuple, str] = {}
+
+
 def _sample(spark: SparkSession, folder: str) -> DataFrame:
-    return audit_job.freeze_sample(spark, tables.table_path(folder, "prior_release"), _work(spark, "audit"))
+    """The frozen default audit sample of the folder's release, shared by the audit jobs of one
+    application while the release files are unchanged (the folder it was saved in is reused,
+    so the saved sample itself guards size, seed and input identity)."""
+    path = tables.table_path(folder, "prior_release")
+    identity = identity_digest(lineage_of(spark, {"release": [path]}))
+    key = (spark.sparkContext.applicationId, path, identity)
+    if key not in _SAMPLES:
+        _SAMPLES[key] = _work(spark, "audit")
+    return audit_job.freeze_sample(spark, path, _SAMPLES[key])
 
 
 def freeze_sample(spark: SparkSession, folder: str) -> DataFrame:
