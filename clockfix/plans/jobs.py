@@ -281,16 +281,21 @@ def suspicious_clock_screen(spark: SparkSession, folder: str) -> DataFrame:
 _SAMPLES: dict[tuple, str] = {}
 
 
-def _sample(spark: SparkSession, folder: str) -> DataFrame:
-    """The frozen default audit sample of the folder's release, shared by the audit jobs of one
-    application while the release files are unchanged (the folder it was saved in is reused,
-    so the saved sample itself guards size, seed and input identity)."""
+def _audit_folder(spark: SparkSession, folder: str) -> str:
+    """The audit folder of the folder's release, shared by the audit jobs of one application
+    while the release files are unchanged; the sample saved there guards size, seed and input
+    identity itself."""
     path = tables.table_path(folder, "prior_release")
     identity = identity_digest(lineage_of(spark, {"release": [path]}))
     key = (spark.sparkContext.applicationId, path, identity)
     if key not in _SAMPLES:
         _SAMPLES[key] = _work(spark, "audit")
-    return audit_job.freeze_sample(spark, path, _SAMPLES[key])
+    return _SAMPLES[key]
+
+
+def _sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The frozen default audit sample of the folder's release."""
+    return audit_job.freeze_sample(spark, tables.table_path(folder, "prior_release"), _audit_folder(spark, folder))
 
 
 def freeze_sample(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,8 +334,8 @@ def audit_unavailable(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_release(spark: SparkSession, folder: str) -> DataFrame:
-    return audit_job.audit_release(spark, tables.table_path(folder, "prior_release"),
-                                   _read(spark, folder, "sgml_obs"), _work(spark, "audit"))
+    return audit_job.audit_release(spark, tables.table_path(folder, "prior_release"), _read(spark, folder, "sgml_obs"),
+                                   _audit_folder(spark, folder))
 
 
 # -------------------------------------------------------------------------------- scoring
