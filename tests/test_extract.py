@@ -131,3 +131,21 @@ def test_unpacked_member_folder(spark, scratch):
     (folder / "notes.txt").write_text("not a member")
     rows = read_member_folder(spark, str(folder)).collect()
     assert [(r.member, r.body) for r in rows] == [("CIK0000000007.json", body)]
+
+
+def test_stopped_extraction_resumes(spark, scratch):
+    members = spark.createDataFrame([
+        ("CIK0000000001.json", doc(1, {"accessionNumber": ["a", "b"], "acceptanceDateTime": ["t", "u"]})),
+        ("CIK0000000002.json", doc(2, {"accessionNumber": ["c"], "acceptanceDateTime": ["v"]}))], MEMBERS)
+    fresh = {r.table_name: r.row_count for r in extract_snapshot(spark, members, f"{scratch}/fresh").collect()}
+    # An interrupted run: the companies table was written and marked complete, nothing else.
+    out = f"{scratch}/resumed"
+    companies = snapshot_tables(members)["companies"]
+    companies.write.parquet(f"{out}/staging/companies/attempt-first")
+    spark.createDataFrame([(companies.count(), f"{out}/staging/companies/attempt-first")],
+                          "row_count long, path string").coalesce(1).write.json(f"{out}/staging/companies/complete")
+    resumed = {r.table_name: r.row_count for r in extract_snapshot(spark, members, out).collect()}
+    assert resumed == fresh
+    tables = read_snapshot(spark, out)
+    assert f"{out}/staging/companies/attempt-first" in tables["companies"].inputFiles()[0]
+    assert sorted(r.accessionNumber for r in tables["filings"].collect()) == ["a", "b", "c"]
