@@ -4,8 +4,8 @@ For every queued block the collector fetched the block's own file, then (while t
 missing) the filer's root file and the history files it lists, in listed order. A target is
 found in its own block (the last entry when listed twice), else in the root file, else in the
 first history file listing it (first entry). Unequal accession and clock arrays fail the block
-for its own or root file and skip a history file; a failed fetch ends the search but keeps
-earlier matches. The search order is expressed as a rank, so all files of all blocks are
+for its own or root file and skip a history file; a failed fetch or unreadable JSON ends the
+search but keeps earlier matches. The search order is expressed as a rank, so all files of all blocks are
 matched in one join and one ``min_by`` per target instead of a loop per block.
 """
 
@@ -23,7 +23,8 @@ _BIG = 1 << 30
 
 
 def _classified(responses: DataFrame) -> DataFrame:
-    doc = F.from_json(F.decode(F.col("body"), "UTF-8"), _FILE_SCHEMA)
+    text = F.decode(F.col("body"), "UTF-8")
+    doc = F.from_json(text, _FILE_SCHEMA)
     recent = doc.getField("filings").getField("recent")
     accs = F.when(recent.isNotNull(), F.coalesce(recent.getField("accessionNumber"), F.array())).otherwise(
         F.coalesce(doc.getField("accessionNumber"), F.array()))
@@ -36,7 +37,9 @@ def _classified(responses: DataFrame) -> DataFrame:
     return responses.select(
         F.col("source_file").alias("block"), F.col("cik").cast("bigint").alias("block_cik"),
         "source_url", "retrieved_at", F.col("error").alias("fetch_error"), file_name.alias("file_name"),
-        kind.alias("tier"), F.col("body").isNull().alias("failed"), accs.alias("accs"), clocks.alias("clocks"),
+        kind.alias("tier"), F.col("body").isNull().alias("failed"),
+        (F.col("body").isNotNull() & F.json_object_keys(text).isNull()).alias("unparsed"),
+        accs.alias("accs"), clocks.alias("clocks"),
         doc.getField("filings").getField("files").alias("files"))
 
 
@@ -61,14 +64,16 @@ def match_live_responses(targets: DataFrame, responses: DataFrame,
         "order", F.when(F.col("tier") < 2, F.lit(-1)).otherwise(F.col("order")))
     ranked = ranked.where(F.col("order").isNotNull())
     unequal = F.size("accs") != F.size("clocks")
-    # Where the search stopped: a failed fetch anywhere, or unequal arrays in own or root file.
-    stop = (F.col("failed") | (unequal & (F.col("tier") < 2)))
+    # Where the search stopped: a failed fetch or unreadable JSON anywhere, or unequal arrays in
+    # the own or root file.
+    stop = (F.col("failed") | F.col("unparsed") | (unequal & (F.col("tier") < 2)))
     stop_reason = (F.when(F.col("failed"), F.coalesce(F.col("fetch_error"), F.lit("fetch failed")))
+                   .when(F.col("unparsed"), F.concat(F.lit("JSONDecodeError: unreadable JSON in "), F.col("source_url")))
                    .otherwise(F.concat(F.lit("ValueError: Mismatched accession/timestamp arrays in "),
                                        F.col("source_url"))))
     stops = ranked.where(stop).groupBy("block").agg(
         F.min(F.struct("tier", "order", stop_reason.alias("reason"))).alias("stop"))
-    usable = ranked.where(~F.col("failed") & ~unequal).join(stops, "block", "left").where(
+    usable = ranked.where(~F.col("failed") & ~F.col("unparsed") & ~unequal).join(stops, "block", "left").where(
         F.col("stop").isNull()
         | (F.struct("tier", "order") < F.struct(F.col("stop.tier"), F.col("stop.order"))))
     entries = usable.select(

@@ -50,6 +50,13 @@ def test_header_parsing_matches_python(spark, folder):
     assert norm(got) == norm(expected)
 
 
+def _load(f):
+    try:
+        return json.loads(bytes(f.body).decode())
+    except ValueError:
+        return None
+
+
 def _arrays(doc):
     recent = doc.get("filings", {}).get("recent", doc)
     return recent.get("accessionNumber", []), recent.get("acceptanceDateTime", [])
@@ -78,8 +85,10 @@ def _python_matching(targets, fetches):
         root_name = f"CIK{cik:010d}.json"
         if own is None or own.body is None:
             error = (own.error if own is not None else None) or "fetch failed"
+        elif _load(own) is None:
+            error = f"JSONDecodeError: unreadable JSON in {own.source_url}"
         else:
-            doc = json.loads(bytes(own.body).decode())
+            doc = _load(own)
             accs, clocks = _arrays(doc)
             if len(accs) != len(clocks):
                 error = f"ValueError: Mismatched accession/timestamp arrays in {own.source_url}"
@@ -90,8 +99,10 @@ def _python_matching(targets, fetches):
                     root = files[root_name]
                     if root.body is None:
                         error, root_doc = root.error or "fetch failed", None
+                    elif _load(root) is None:
+                        error, root_doc = f"JSONDecodeError: unreadable JSON in {root.source_url}", None
                     else:
-                        root_doc = json.loads(bytes(root.body).decode())
+                        root_doc = _load(root)
                         raccs, rclocks = _arrays(root_doc)
                         if len(raccs) != len(rclocks):
                             error = f"ValueError: Mismatched accession/timestamp arrays in {root.source_url}"
@@ -107,7 +118,10 @@ def _python_matching(targets, fetches):
                     if h.body is None:
                         error = h.error or "fetch failed"
                         break
-                    haccs, hclocks = _arrays(json.loads(bytes(h.body).decode()))
+                    if _load(h) is None:
+                        error = f"JSONDecodeError: unreadable JSON in {h.source_url}"
+                        break
+                    haccs, hclocks = _arrays(_load(h))
                     if len(haccs) == len(hclocks):
                         take(h, haccs, hclocks, True)
         matched = 0

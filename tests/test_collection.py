@@ -141,3 +141,22 @@ def test_live_matching_without_history(spark):
                                     "cik bigint, accession_number string, zip_text string, source_file string")
     obs, _ = live_files.match_live_responses(targets, responses, follow_history=False)
     assert [r.accession_number for r in obs.collect()] == ["A"]
+
+
+def test_unreadable_json_ends_the_search(spark):
+    t0 = dt.datetime(2026, 9, 1, tzinfo=UTC)
+    base = "https://data.example.test/submissions/"
+    block = "CIK0000000001-submissions-001.json"
+    own = '{"accessionNumber": ["A"], "acceptanceDateTime": ["a1"]}'
+    responses = spark.createDataFrame([
+        (base + block, t0, 200, 1.0, own.encode(), None, block, 1),
+        # A truncated body, made up for this test.
+        (base + "CIK0000000001.json", t0, 200, 1.0, b'{"cik": "1", "filings": {"rec', None, block, 1),
+    ], "source_url string, retrieved_at timestamp, http_status int, elapsed_ms double, body binary, error string, "
+       "source_file string, cik bigint")
+    targets = spark.createDataFrame([(1, "A", "z", block), (1, "B", "z", block)],
+                                    "cik bigint, accession_number string, zip_text string, source_file string")
+    obs, report = live_files.match_live_responses(targets, responses)
+    assert [r.accession_number for r in obs.collect()] == ["A"]
+    r = report.first()
+    assert (r.matched, r.missing) == (1, 1) and r.error.startswith("JSONDecodeError")
