@@ -41,7 +41,7 @@ def provenance_rank(provenance: Column) -> Column:
     return expr
 
 
-def prior_rows(prior: DataFrame) -> DataFrame:
+def prior_rows(prior: DataFrame, supported_set=SUPPORTED_PROVENANCES) -> DataFrame:
     """Uniform view of a previous release: accession, instant, provenance, reference id,
     interpretation (NULL when the optional columns are absent) and the supported flag."""
     cols = prior.columns
@@ -53,11 +53,11 @@ def prior_rows(prior: DataFrame) -> DataFrame:
          else F.lit(None).cast("string")).alias("reference_id"),
         (F.col("timestamp_interpretation") if "timestamp_interpretation" in cols
          else F.lit(None).cast("string")).alias("interpretation"),
-        F.coalesce(supported(F.col("timestamp_provenance")), F.lit(False)).alias("supported"),
+        F.coalesce(supported(F.col("timestamp_provenance"), supported_set), F.lit(False)).alias("supported"),
     )
 
 
-def prior_summary(prior: DataFrame) -> DataFrame:
+def prior_summary(prior: DataFrame, supported_set=SUPPORTED_PROVENANCES) -> DataFrame:
     """One row per accession of the previous release.
 
     Over supported rows: smallest instant, distinct instant count, NULL-instant rows, sorted
@@ -66,7 +66,7 @@ def prior_summary(prior: DataFrame) -> DataFrame:
     collected in one partial aggregation rather than with an extra distinct-count shuffle. Over all rows: ``reference_instant`` when every row
     carries one and the same instant, and the sorted provenances joined by ', '.
     """
-    rows = prior_rows(prior).where(F.col("accession").isNotNull())
+    rows = prior_rows(prior, supported_set).where(F.col("accession").isNotNull())
     sup, inst, prov = F.col("supported"), F.col("instant"), F.col("provenance")
     summary = rows.groupBy("accession").agg(
         F.count_if(sup).alias("supported_rows"),
@@ -98,7 +98,7 @@ def prior_summary(prior: DataFrame) -> DataFrame:
     )
 
 
-def prior_source_clocks(prior: DataFrame) -> DataFrame | None:
+def prior_source_clocks(prior: DataFrame, supported_set=SUPPORTED_PROVENANCES) -> DataFrame | None:
     """Raw clocks behind the previous release's instants, as (accession, clock) rows.
 
     Supported rows are rendered in their recorded zone ('utc' or 'eastern'); fallback rows
@@ -107,7 +107,7 @@ def prior_source_clocks(prior: DataFrame) -> DataFrame | None:
     """
     if "timestamp_interpretation" not in prior.columns:
         return None
-    rows = prior_rows(prior)
+    rows = prior_rows(prior, supported_set)
     interp, prov = F.col("interpretation"), F.col("provenance")
     used = ((F.col("supported") & interp.isin("utc", "eastern"))
             | (prov.isin(*FALLBACK_PROVENANCES) & (interp == "unresolved")))

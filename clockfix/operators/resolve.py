@@ -12,7 +12,8 @@ EVIDENCE_COLUMNS = ["accession_number", "corrected_instant", "provenance", "prio
 
 
 def rank_evidence(carried: DataFrame, live_pairs: DataFrame, inferred: DataFrame,
-                  headers: DataFrame) -> DataFrame:
+                  headers: DataFrame, header_tier: int = PRIORITY_HEADER, pair_tier: int = PRIORITY_PAIR,
+                  inferred_tier: int = PRIORITY_INFERRED) -> DataFrame:
     """Every proposed instant with provenance and priority tier.
 
     ``carried`` (accession, instant, provenance): first-pass overrides, tier 40 when inherited
@@ -23,15 +24,15 @@ def rank_evidence(carried: DataFrame, live_pairs: DataFrame, inferred: DataFrame
     parts = [
         carried.select(F.col("accession").alias("accession_number"),
                        F.col("instant").alias("corrected_instant"), prov,
-                       F.when(prov == "sgml", F.lit(PRIORITY_HEADER)).otherwise(F.lit(PRIORITY_PAIR))
+                       F.when(prov == "sgml", F.lit(header_tier)).otherwise(F.lit(pair_tier))
                        .alias("priority")),
         live_pairs.select("accession_number", F.col("instant").alias("corrected_instant"),
-                          F.lit("live_pair").alias("provenance"), F.lit(PRIORITY_PAIR).alias("priority")),
+                          F.lit("live_pair").alias("provenance"), F.lit(pair_tier).alias("priority")),
         inferred.select("accession_number", F.col("instant").alias("corrected_instant"),
                         F.lit("live_file_inferred").alias("provenance"),
-                        F.lit(PRIORITY_INFERRED).alias("priority")),
+                        F.lit(inferred_tier).alias("priority")),
         headers.select("accession_number", F.col("instant").alias("corrected_instant"),
-                       F.lit("sgml").alias("provenance"), F.lit(PRIORITY_HEADER).alias("priority")),
+                       F.lit("sgml").alias("provenance"), F.lit(header_tier).alias("priority")),
     ]
     out = parts[0]
     for p in parts[1:]:

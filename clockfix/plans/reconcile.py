@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from clockfix.functions.clocks import ny_instant, utc_instant
 from clockfix.operators import carry, inference, pairs, resolve
+from clockfix.functions.vocabulary import PRIORITY_HEADER, PRIORITY_INFERRED, PRIORITY_PAIR, SUPPORTED_PROVENANCES
 from clockfix.operators.seed import seed_release
 from clockfix.session import checkpoint_root
 from clockfix.sources.tables import narrow_live, narrow_sgml
@@ -53,10 +54,14 @@ class Reconciliation:
     ``live``, ``sgml``: live-JSON and header observations (wide or narrow).
     ``old_raw``: an earlier raw snapshot; without it the earlier clocks are recovered from the
     previous release's instants and interpretations.
+    ``supported``: provenances whose previous instants count as evidence. ``tiers``: priorities
+    of header, pair and inference evidence (higher wins).
     """
 
     def __init__(self, raw: DataFrame, prior: DataFrame, live: DataFrame | None = None,
-                 sgml: DataFrame | None = None, old_raw: DataFrame | None = None, reuse: bool = True):
+                 sgml: DataFrame | None = None, old_raw: DataFrame | None = None, reuse: bool = True,
+                 supported: tuple[str, ...] = SUPPORTED_PROVENANCES,
+                 tiers: tuple[int, int, int] = (PRIORITY_HEADER, PRIORITY_PAIR, PRIORITY_INFERRED)):
         check_columns(raw, RAW_REQUIRED, "raw")
         check_columns(prior, PRIOR_REQUIRED, "previous")
         self.spark = raw.sparkSession
@@ -69,6 +74,8 @@ class Reconciliation:
         self.sgml = narrow_sgml(sgml) if sgml is not None else self.spark.createDataFrame(
             [], "accession_number string, acceptance_datetime timestamp_ntz, error string")
         self.reuse = reuse
+        self.supported = tuple(supported)
+        self.tiers = tuple(tiers)
         self._stages: dict[str, DataFrame] = {}
 
     # ----------------------------------------------------------------- clocks and summaries
@@ -83,12 +90,12 @@ class Reconciliation:
 
     @cached_property
     def prior_summary(self) -> DataFrame:
-        return self._stage("prior_summary", lambda: carry.prior_summary(self.prior))
+        return self._stage("prior_summary", lambda: carry.prior_summary(self.prior, self.supported))
 
     def _old_clock_rows(self) -> DataFrame:
         if self.old_raw is not None:
             return pairs.clock_rows(pairs.parse_clocks(self.old_raw), pairs.OLD, cik=None)
-        recovered = carry.prior_source_clocks(self.prior)
+        recovered = carry.prior_source_clocks(self.prior, self.supported)
         if recovered is None:
             return self.spark.createDataFrame([], "accession string, clock timestamp_ntz, cik bigint, side string")
         return recovered.select("accession", "clock", F.lit(None).cast("bigint").alias("cik"),
@@ -151,11 +158,11 @@ class Reconciliation:
 
     # ----------------------------------------------------------------- previous release
     def _current_prior_rows(self) -> DataFrame:
-        rows = carry.prior_rows(self.prior)
+        rows = carry.prior_rows(self.prior, self.supported)
         return rows.join(self.current_accessions, "accession", "left_semi")
 
     def prior_source_clocks(self) -> DataFrame:
-        recovered = carry.prior_source_clocks(self.prior)
+        recovered = carry.prior_source_clocks(self.prior, self.supported)
         if recovered is None:
             return self.spark.createDataFrame([], "accessionNumber string, clocks array<timestamp_ntz>, invalid bigint")
         recovered = recovered.join(self.current_accessions, "accession", "left_semi")
@@ -330,14 +337,14 @@ class Reconciliation:
         carried = self.first_pass.where(F.col("carry_instant").isNotNull()).select(
             "accession", F.col("carry_instant").alias("instant"), F.col("carry_provenance").alias("provenance"))
         return resolve.rank_evidence(carried, self._first_pass_live_pairs(), self.infer_two_pass(),
-                                     self.headers)
+                                     self.headers, *self.tiers)
 
     def evidence_disagreements(self) -> DataFrame:
         return resolve.evidence_disagreements(self.rank_evidence())
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return self._stage("resolved", lambda: resolve.resolve_evidence(self.rank_evidence()))
+        return self._stage("resolved", lambda: resolve.resolve_evidence(self.rank_evidence(), self.tiers))
 
     def resolve_evidence(self) -> DataFrame:
         return self.resolved
@@ -401,6 +408,8 @@ class Reconciliation:
                 getattr(self, name)
         finally:
             self.reuse = reuse
+        self.supported = tuple(supported)
+        self.tiers = tuple(tiers)
         return self
 
     def diagnostics(self) -> dict[str, DataFrame]:

@@ -206,3 +206,17 @@ def test_seed_refuses_text_less_input_and_existing_output(spark, scratch):
         write_seed_release(raw, f"{scratch}/seed")
     with pytest.raises(TypeError):
         seed_release(raw.withColumn("acceptanceDateTime", F.current_timestamp()))
+
+
+def test_tiers_and_supported_set_are_parameters(spark):
+    raw = spark.createDataFrame([raw_row("A", t("12:00"))], RAW)
+    live = spark.createDataFrame([(URL, "A", t("16:00"), V1)], LIVE)
+    sgml = spark.createDataFrame([("A", clock("12:00"), None), ("A", clock("13:00"), None)], SGML)
+    prior = spark.createDataFrame([], PRIOR)
+    headers_below_pairs = Reconciliation(raw, prior, live, sgml, tiers=(20, 30, 10))
+    got = headers_below_pairs.release().select(utc_clock("acceptanceDateTime"), "timestamp_provenance").first()
+    assert tuple(got) == (clock("16:00"), "live_pair")
+    seeded = seed_release(spark.createDataFrame([raw_row("S", t("12:00"))], RAW))
+    strict = Reconciliation(spark.createDataFrame([raw_row("S", t("16:00"))], RAW), seeded,
+                            supported=("sgml", "live_pair"))
+    assert strict.release().first().timestamp_provenance == "unresolved_raw_as_eastern"
