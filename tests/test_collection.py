@@ -11,6 +11,8 @@ FETCH = ("source_url string, retrieved_at timestamp, http_status int, elapsed_ms
 
 def test_parse_headers(spark):
     t0 = dt.datetime(2026, 9, 30, tzinfo=UTC)
+    # Header bodies made up for the test: a tag followed by a line break, by blanks, none, an
+    # impossible date, a failed fetch, and a second tag after a broken first one.
     rows = [
         ("u1", t0, 200, 1.0, b"<SEC-HEADER>\n<ACCEPTANCE-DATETIME>20260930123456\n", None, 1, "A"),
         ("u2", t0, 200, 1.0, b"<ACCEPTANCE-DATETIME>\n  20250101090000", None, 1, "B"),
@@ -72,6 +74,7 @@ def test_blocks_and_pending_blocks(spark):
 
 
 def test_live_file_matching(spark):
+    # Live JSON files made up for the test: own block, root file and two history files.
     t0 = dt.datetime(2026, 9, 1, tzinfo=UTC)
     base = "https://data.example.test/submissions/"
     own = '{"accessionNumber": ["A", "B", "A"], "acceptanceDateTime": ["a1", "b1", "a2"]}'

@@ -1,5 +1,6 @@
 """Correction cases on literal rows: one accession per case, times on 2025-07-01 (New York is
-UTC-4) unless stated. Expected values are UTC clocks of the released instants."""
+UTC-4) unless stated. Expected values are UTC clocks of the released instants. All filings,
+releases and observations here are made up for the tests."""
 
 import datetime as dt
 

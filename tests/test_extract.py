@@ -13,6 +13,7 @@ MEMBERS = "member string, body string"
 
 
 def doc(cik, recent, files=(), **extra):
+    """A company document made up for the tests, in the shape of a primary archive member."""
     body = {"cik": f"{cik:010d}", "name": f"Company {cik}", "sic": "1234", "insiderTransactionForOwnerExists": 1,
             "tickers": ["AA", "BB"], "exchanges": ["NYSE"],
             "addresses": {"mailing": {"city": "Springfield", "isForeignLocation": 0}, "business": None},
