@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clockfix.llm import simhash
+from clockfix.llm import decontaminate, language, personal, secrets, simhash, spans
 from clockfix.sources.tables import read_table
 
 
@@ -14,3 +14,40 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the words that stand in a window of a benchmark item, and the items found."""
+    found = decontaminate.find_matches(read_table(spark, folder, "documents").select("doc_id", "text"),
+                                       read_table(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
+    return found.select("row.doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its predicted language; a quarter of the ids is kept out of training."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = language.identify(docs.select("doc_id", "text"), language.train(docs.filter(~held_out)))
+    return found.select("row.doc_id", "language", "score", "rejected").select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected")
+
+
+def _digest(found: DataFrame, kinds: tuple[str, ...], known: int) -> DataFrame:
+    return found.select("row.doc_id", *[spans.count(F.col("known"), i).alias(f"n_{kinds[i]}") for i in range(known)],
+                        F.sha2(spans.listed(F.col("known"), kinds), 256).alias("base_sha256"),
+                        spans.listed(F.col("spans"), kinds).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the places of passwords, keys and random-looking tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return _digest(secrets.find(docs), secrets.KINDS, 3)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the places of personal data."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return _digest(personal.find(docs), personal.KINDS, 4)

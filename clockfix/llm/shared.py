@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from clockfix.session import work_folder
 
@@ -88,3 +89,24 @@ def row_slices(ends: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[int,
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + most, "right")) - 1)
         yield first, last
         first = last
+
+
+def appended(docs: DataFrame, found: str, compute, *text: str) -> DataFrame:
+    """``docs`` as struct column ``row`` beside the struct ``found`` that ``compute`` makes of its texts.
+
+    ``text`` is the path of the text column, the name alone or with the structs that hold it.
+    ``compute`` takes the text column of one Arrow batch and returns one Arrow array for each field
+    of ``found`` (a DDL list of fields). Names of the two never meet, whatever columns docs has.
+    """
+    schema = StructType([StructField("row", docs.schema), StructField("found", _parse_datatype_string(found))])
+    names = schema["found"].dataType.names
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = column = batch["row"]
+            for name in text:
+                column = column.field(name)
+            more = pa.StructArray.from_arrays(compute(column), names=names)
+            yield pa.RecordBatch.from_arrays([rows, more], names=["row", "found"])
+
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).mapInArrow(run, schema)
