@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clockfix.llm import decontaminate, language, personal, secrets, simhash, spans
+from clockfix.llm import (
+    decontaminate,
+    embeddings,
+    language,
+    mixing,
+    passages,
+    personal,
+    secrets,
+    simhash,
+    spans,
+    substrings,
+    webpages,
+)
 from clockfix.sources.tables import read_table
 
 
@@ -51,3 +63,36 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the places of personal data."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return _digest(personal.find(docs), personal.KINDS, 4)
+
+
+def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the bytes it keeps once strings of 100 bytes that occur earlier are cut."""
+    found = substrings.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("row.doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def deduplicated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the words it keeps once passages of earlier documents are cut."""
+    found = passages.remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["to"] - s["from"])
+    return found.select("row.doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its number of links, its group, and whether it stands for the group."""
+    found = embeddings.near_duplicates(read_table(spark, folder, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"),
+                        F.coalesce(F.col("id") == F.col("component"), F.lit(False)).alias("kept"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page with its main text."""
+    found = webpages.extract(read_table(spark, folder, "pages"))
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its chance in a sample of the target mixture, and whether it was drawn."""
+    found = mixing.mix(read_table(spark, folder, "documents"))
+    return found.select("row.doc_id", "row.source", "row.lang", "topic", "n_tokens", "probability", "sampled")
