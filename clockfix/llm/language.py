@@ -21,8 +21,10 @@ from clockfix.llm.shared import appended, row_slices, utf8
 BUCKETS = 4096
 GRAMS = (2, 3, 4)
 DIMENSIONS = 16
-# Labelled rows that training reads at most, shared out evenly over the languages.
-SAMPLE_ROWS = 4000
+# Labelled rows that training reads at most, about, shared out evenly over the languages, and the
+# number of languages, the most frequent first.
+SAMPLE_ROWS = 2000
+MOST_LANGUAGES = 500
 # Share of right predictions on calibration rows that the rejection limit may lose.
 LOST_SHARE = 0.001
 _ROWS_AT_ONCE = 500
@@ -80,8 +82,8 @@ def _all_counts(column: pa.Array):
                 yield 1, sum(subword_counts(data[a:b], np.array([0, b - a])) for a, b in zip(cuts, cuts[1:]))
 
 
-def _sample_counts(column: pa.Array) -> list[pa.Array]:
-    packed = [line.astype("<u4").tobytes() for _, counts in _all_counts(column) for line in counts]
+def _sample_shares(column: pa.Array) -> list[pa.Array]:
+    packed = [line.tobytes() for _, counts in _all_counts(column) for line in (_shares(counts) * BUCKETS).astype("<f2")]
     return [pa.array(packed, pa.binary())]
 
 
@@ -92,21 +94,26 @@ def train(labelled: DataFrame, text: str = "text", language: str = "lang", seed:
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).cast("string").alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}"))
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
-    each = SAMPLE_ROWS / max(1, sizes.count())
-    place = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    drawn = rows.join(sizes, "lang").filter(place * F.col("size") < each).select("text", "lang")
-    sample = appended(drawn, "counts binary", _sample_counts, "text").select("row.lang", "found.counts").collect()
-    if not sample:
+    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    if not sizes:
         return None
-    sample.sort(key=lambda r: (r.lang, bytes(r.counts)))
+    place = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], SAMPLE_ROWS / len(sizes) / r["count"])])
+    drawn = rows.filter(place < F.coalesce(share[F.col("lang")], F.lit(0.0)))
+    sample = appended(drawn, "shares binary", _sample_shares, "text").select("row.lang", "found.shares").collect()
+    sample.sort(key=lambda r: (r.lang, bytes(r.shares)))
     languages = tuple(sorted({r.lang for r in sample}))
-    shares = _shares(np.stack([np.frombuffer(r.counts, "<u4") for r in sample]))
-    return _fit(shares, np.array([languages.index(r.lang) for r in sample]), languages, seed)
+    truth = np.array([languages.index(r.lang) for r in sample])
+    shares = np.empty((len(sample), BUCKETS), np.float32)
+    for i in range(len(sample)):
+        shares[i] = np.frombuffer(sample[i].shares, "<f2")
+    del sample
+    shares /= BUCKETS
+    return _fit(shares, truth, languages, seed) if languages else None
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
-    return (counts / np.maximum(1, counts.sum(axis=1, keepdims=True))).astype(np.float32)
+    return counts.astype(np.float32) / np.maximum(1, counts.sum(axis=1, keepdims=True, dtype=np.float32))
 
 
 def _fit(shares: np.ndarray, truth: np.ndarray, languages: tuple[str, ...], seed: int) -> Model:
