@@ -23,7 +23,7 @@ WINDOW = 10
 # takes several passes, so that no task ever holds more of it.
 PASS_BYTES = 32 << 20
 _HEAD = 3
-_HEAD_BITS = 22
+_HEAD_BITS = 20
 
 # Words consist of digits, ASCII letters and everything beyond ASCII.
 SEPARATORS = np.ones(256, bool)

@@ -23,7 +23,7 @@ GRAMS = (2, 3, 4)
 DIMENSIONS = 16
 # Labelled rows that training reads at most, about, shared out evenly over the languages, and the
 # number of languages, the most frequent first.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 1000
 MOST_LANGUAGES = 500
 # Share of right predictions on calibration rows that the rejection limit may lose.
 LOST_SHARE = 0.001
@@ -121,7 +121,7 @@ def _fit(shares: np.ndarray, truth: np.ndarray, languages: tuple[str, ...], seed
     order = rng.permutation(len(truth))
     checks = order[:len(order) // 5]
     learn = order[len(order) // 5:]
-    spread = np.sqrt((shares[learn] ** 2).mean(axis=0)) + 1e-4  # frequent buckets would drown the others
+    spread = np.sqrt(np.einsum("ij,ij->j", shares, shares) / len(shares)) + 1e-4  # frequent buckets would drown the others
     inner = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     outer = np.zeros((DIMENSIONS, len(languages)), np.float32)
     bias = np.zeros(len(languages), np.float32)

@@ -19,7 +19,7 @@ from clockfix.llm.shared import appended, row_slices, saved, utf8
 
 TOPICS = 8
 # Rows that the topic model is fitted on at most, about.
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 1500
 BUCKETS = 1024
 # Default targets are the marginals of the present cells, each to this power: below 1 small groups
 # gain weight. As one table has all three, they can be met together.
