@@ -144,7 +144,8 @@ def repeated(docs: DataFrame, unit: Unit, extend: Callable[[DataFrame, DataFrame
             F.when(own > F.col("first"), whole).otherwise(F.col("parts"))).alias("part"))
     packed = F.shiftleft(F.col("begin") + F.col("part.start"), 8).bitwiseOR((F.col("part.stop") - F.col("part.start")).cast("long"))
     ranges_ = saved(found.groupBy("doc", "tag").agg(F.collect_set(packed).alias("windows")), "repeated-windows")
-    return keyed.join(ranges_, ["doc", "tag"], "left").select("row", "text", "windows")
+    found = keyed.drop("text").join(ranges_, ["doc", "tag"], "left")  # the text moves once, within row
+    return found.select("row", F.coalesce(F.col(f"row.`{text}`").cast("string"), F.lit("")).alias("text"), "windows")
 
 
 def fetched(keyed: DataFrame, compared: DataFrame, compute: Callable[[pa.StructArray], list[pa.Array]], found: str) -> DataFrame:
