@@ -156,8 +156,9 @@ def parse_headers(responses: DataFrame, origin: str = "network") -> DataFrame:
     def part(start: int, length: int):
         return F.substring(digits, start, length).cast("int")
 
-    clock = F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
-                                     part(13, 2).cast("decimal(16,6)"))
+    # Second 60 would be taken for the next minute.
+    clock = F.when(part(13, 2) < 60, F.try_make_timestamp_ntz(
+        part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2), part(13, 2).cast("decimal(16,6)")))
     has_body = F.col("body").isNotNull()
     error = (F.when(~has_body, F.col("error"))
              .when(digits == "", F.lit(MISSING_TAG_ERROR))

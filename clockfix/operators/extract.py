@@ -57,10 +57,16 @@ def scan_archive(members: DataFrame) -> DataFrame:
     return members.select("member", F.col("body").alias("json"), is_primary(F.col("member")).alias("is_primary"))
 
 
+def _document(body: Column, member: Column) -> Column:
+    """A member's JSON object as a string map; one that cannot be read whole fails the job."""
+    return F.when(F.json_object_keys(body).isNull(), F.raise_error(F.concat(
+        F.lit("Unreadable JSON in archive member "), member))).otherwise(F.from_json(body, _STRING_MAP))
+
+
 def primaries(members: DataFrame) -> DataFrame:
     """Primary documents parsed (once) into a top-level string map, with the company's cik."""
     docs = members.where(is_primary(F.col("member"))).select(
-        F.col("member").alias("source_file"), F.from_json(F.col("body"), _STRING_MAP).alias("doc"))
+        F.col("member").alias("source_file"), _document(F.col("body"), F.col("member")).alias("doc"))
     return docs.select("source_file", "doc", typed("cik", F.col("doc")["cik"]).alias("cik"))
 
 
@@ -77,9 +83,9 @@ def _rows_of_arrays(df: DataFrame) -> DataFrame:
     """One string map per array position; the longest array sets the row count."""
     n = F.aggregate(F.map_values(F.col("arrays")), F.lit(0), lambda acc, a: F.greatest(acc, F.size(a)))
     positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    exploded = df.select("*", F.explode(positions).alias("pos"))
-    return exploded.select("cik", "source_file",
-                           F.transform_values(F.col("arrays"), lambda k, a: F.get(a, F.col("pos"))).alias("record"))
+    # The records are built before the explode: after it, every row would carry all arrays along.
+    records = F.transform(positions, lambda i: F.transform_values(F.col("arrays"), lambda k, a: F.get(a, i)))
+    return df.select("cik", "source_file", F.explode(records).alias("record"))
 
 
 def recent_filing_records(docs: DataFrame) -> DataFrame:
@@ -100,11 +106,11 @@ def history_refs(docs: DataFrame) -> DataFrame:
 def history_filing_records(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Records of each listed history member the archive holds, once per listing primary,
     attributed to the primary's cik and the member's name."""
-    listed = history_refs(docs).select("cik", F.col("ref")["name"].alias("member")).where(
+    listed = history_refs(docs).select("cik", "source_file", F.col("ref")["name"].alias("member")).where(
         F.col("member").isNotNull()).distinct()
     held = listed.join(members.select("member", "body"), "member")
     with_arrays = held.select("cik", F.col("member").alias("source_file"),
-                              _array_fields(F.from_json(F.col("body"), _STRING_MAP), F.col("member")).alias("arrays"))
+                              _array_fields(_document(F.col("body"), F.col("member")), F.col("member")).alias("arrays"))
     return _rows_of_arrays(with_arrays)
 
 

@@ -129,5 +129,12 @@ def inference_rejections(judged: DataFrame) -> DataFrame:
     return judged.where("rejected").select("accession_number")
 
 
+def unnamed_rejection(candidates: DataFrame) -> DataFrame:
+    """One row with a NULL accession if the candidates without an accession disagree or miss an instant."""
+    unnamed = candidates.where(F.col("accession_number").isNull()).agg(
+        F.min("instant").alias("low"), F.max("instant").alias("high"), F.count_if(F.col("instant").isNull()).alias("missing"))
+    return unnamed.where("low <> high or missing > 0").select(F.lit(None).cast("string").alias("accession_number"))
+
+
 def inferred_instants(judged: DataFrame) -> DataFrame:
     return judged.where(~F.col("rejected")).select("accession_number", "instant", "source_url")

@@ -3,15 +3,16 @@
 For every queued block the collector fetched the block's own file, then (while targets were
 missing) the filer's root file and the history files it lists, in listed order. A target is
 found in its own block (the last entry when listed twice), else in the root file, else in the
-first history file listing it (first entry). Unequal accession and clock arrays fail the block
+first history file listing it (first entry); each good download of that file gives an observation.
+A bad attempt at a file does not count once the same file was fetched well for the block. Unequal accession and clock arrays fail the block
 for its own or root file and skip a history file; a failed fetch or unreadable JSON ends the
 search but keeps earlier matches. The search order is expressed as a rank, so all files of all blocks are
-matched in one join and one ``min_by`` per target instead of a loop per block.
+matched in one join instead of a loop per block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _FILE_SCHEMA = (
@@ -19,7 +20,6 @@ _FILE_SCHEMA = (
     " files: array<struct<name: string>>>, accessionNumber: array<string>, acceptanceDateTime: array<string>>"
 )
 _VALID_NAME = r"^CIK[^/]*\.json$"
-_BIG = 1 << 30
 
 
 def _classified(responses: DataFrame) -> DataFrame:
@@ -64,6 +64,9 @@ def match_live_responses(targets: DataFrame, responses: DataFrame,
         "order", F.when(F.col("tier") < 2, F.lit(-1)).otherwise(F.col("order")))
     ranked = ranked.where(F.col("order").isNotNull())
     unequal = F.size("accs") != F.size("clocks")
+    good = ~F.col("failed") & ~F.col("unparsed") & ~unequal
+    fetched = F.max(good).over(Window.partitionBy("block", "file_name"))
+    ranked = ranked.withColumn("fetched", fetched).where(good | ~F.col("fetched"))
     # Where the search stopped: a failed fetch or unreadable JSON anywhere, or unequal arrays in
     # the own or root file.
     stop = (F.col("failed") | F.col("unparsed") | (unequal & (F.col("tier") < 2)))
@@ -73,28 +76,30 @@ def match_live_responses(targets: DataFrame, responses: DataFrame,
                                        F.col("source_url"))))
     stops = ranked.where(stop).groupBy("block").agg(
         F.min(F.struct("tier", "order", stop_reason.alias("reason"))).alias("stop"))
-    usable = ranked.where(~F.col("failed") & ~F.col("unparsed") & ~unequal).join(stops, "block", "left").where(
+    usable = ranked.where(good).join(stops, "block", "left").where(
         F.col("stop").isNull()
         | (F.struct("tier", "order") < F.struct(F.col("stop.tier"), F.col("stop.order"))))
     entries = usable.select(
         "block", "tier", "order", "source_url", "retrieved_at",
         F.posexplode(F.arrays_zip("accs", "clocks")).alias("pos", "e")).select(
         "block", F.col("e.accs").alias("accession_number"), F.col("e.clocks").alias("clock"),
-        "source_url", "retrieved_at",
-        F.struct("tier", "order", F.when(F.col("tier") == 0, -F.col("pos")).otherwise(F.col("pos")).alias("p"))
-        .alias("rank"))
-    best = entries.groupBy("block", "accession_number").agg(
-        F.min_by(F.struct("source_url", "clock", "retrieved_at"), "rank").alias("hit"))
+        "source_url", "retrieved_at", F.struct("tier", "order").alias("rank"),
+        F.when(F.col("tier") == 0, -F.col("pos")).otherwise(F.col("pos")).alias("pos"))
+    downloads = entries.groupBy("block", "accession_number", "rank", "source_url", "retrieved_at").agg(
+        F.min_by("clock", "pos").alias("clock"))
+    best = downloads.groupBy("block", "accession_number", "rank").agg(
+        F.collect_set(F.struct("source_url", "clock", "retrieved_at")).alias("hits")).groupBy(
+        "block", "accession_number").agg(F.min_by("hits", "rank").alias("hits"))
     valid_block = F.col("source_file").rlike(_VALID_NAME)
     t = targets.withColumn("valid_block", valid_block)
     matched = t.join(best.withColumnRenamed("block", "source_file"), ["source_file", "accession_number"], "left")
-    observations = matched.where(F.col("hit").isNotNull() & F.col("valid_block")).select(
+    observations = matched.where("valid_block").withColumn("hit", F.explode("hits")).select(
         F.col("hit.source_url").alias("source_url"), "accession_number",
         F.col("hit.clock").alias("acceptance_datetime_text"), F.col("hit.retrieved_at").alias("retrieved_at"),
         F.col("cik").cast("bigint").alias("cik"), "zip_text", "source_file")
     per_block = matched.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows_n"),
-        F.count_if(F.col("hit").isNotNull() & F.col("valid_block")).alias("matched"),
+        F.count_if(F.col("hits").isNotNull() & F.col("valid_block")).alias("matched"),
         F.first("valid_block").alias("valid_block"))
     fetches = files.groupBy(F.col("block").alias("source_file")).agg(
         F.count(F.lit(1)).alias("requests"), F.max("retrieved_at").alias("retrieved_at"))

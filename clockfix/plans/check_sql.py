@@ -246,7 +246,10 @@ STATEMENTS: dict[str, str] = {
     "response_rules": compose("SELECT * FROM rules1", "rules1"),
     "header_anchors": compose("SELECT source_url, accession_number, retrieved_at, inst AS instant FROM hanchors", "hanchors"),
     "apply_rules": compose("SELECT source_url, accession_number, inst AS instant FROM cand1", "cand1"),
-    "inference_rejections": compose("SELECT DISTINCT accession_number FROM rej1", "rej1"),
+    "inference_rejections": compose(
+        "SELECT DISTINCT accession_number FROM rej1 WHERE accession_number IS NOT NULL UNION ALL "
+        "SELECT NULL FROM cand1 WHERE accession_number IS NULL "
+        "HAVING COUNT(DISTINCT inst) > 1 OR COUNT(*) > COUNT(inst)", "cand1", "rej1"),
     "inferred_instants": compose("SELECT * FROM inf1", "inf1"),
     "infer_two_pass": compose("SELECT * FROM inf2", "inf2"),
     "rank_evidence": compose("SELECT * FROM ranked", "ranked"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clockfix.operators import audit, checks, collection, extract, live_files, pairs, release, scoring
+from clockfix.operators import audit, checks, collection, extract, live_files, pairs, release, reviews, scoring
 from clockfix.operators.pairs import clock_groups as _clock_groups
 from clockfix.operators.seed import write_seed_release
 from clockfix.plans import audit_job, collection_job, extract_job, reconcile_job, release_job
@@ -461,3 +461,20 @@ def release_evidence_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Release rows with header or live evidence, per provenance and filing year."""
     return checks.release_evidence_coverage(_read(spark, folder, "prior_release"), _read(spark, folder, "sgml_obs"),
                                             _read(spark, folder, "live_obs"))
+
+
+# --------------------------------------------------------------------------- reviews
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Accessions that a new raw snapshot added, withdrew or gave other clocks."""
+    old = pairs.parse_clocks(_read(spark, folder, "old_filings"))
+    return reviews.snapshot_changes(_clock_groups(old), _clock_groups(pairs.parse_clocks(_read(spark, folder, "filings"))))
+
+
+def response_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each live response keeps to one clock convention."""
+    return reviews.response_consistency(reconciliation(spark, folder).response_evidence())
+
+
+def ticker_filings(spark: SparkSession, folder: str) -> DataFrame:
+    """Filings of listed companies with tickers and New York acceptance times."""
+    return reviews.ticker_filings(_read(spark, folder, "later_release"), extract_tickers(spark, folder))

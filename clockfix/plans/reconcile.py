@@ -307,7 +307,8 @@ class Reconciliation:
         return inference.judge_candidates(self.apply_rules(), self._validation_rows())
 
     def inference_rejections(self) -> DataFrame:
-        return inference.inference_rejections(self.first_judged)
+        return inference.inference_rejections(self.first_judged).unionByName(
+            inference.unnamed_rejection(self.apply_rules()))
 
     def inferred_instants(self) -> DataFrame:
         return inference.inferred_instants(self.first_judged)

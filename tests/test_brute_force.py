@@ -1,4 +1,4 @@
-"""Jobs over fetched responses checked against plain-Python versions on the sf0.01 tables."""
+"""Fetched headers against Python's date parser, and live-file matching on built cases."""
 
 import datetime as dt
 import hashlib
@@ -9,6 +9,7 @@ import re
 import pytest
 
 from clockfix.functions.vocabulary import MISSING_TAG_ERROR
+from clockfix.operators import collection, live_files
 from clockfix.plans import jobs
 from clockfix.sources import tables
 
@@ -50,101 +51,49 @@ def test_header_parsing_matches_python(spark, folder):
     assert norm(got) == norm(expected)
 
 
-def _load(f):
-    try:
-        return json.loads(bytes(f.body).decode())
-    except ValueError:
-        return None
+FETCH = "source_url string, retrieved_at timestamp, body binary, error string, source_file string, cik long"
+TARGET = "cik long, accession_number string, zip_text string, source_file string"
+BLOCK, ROOT = "CIK0000000007-submissions-001.json", "CIK0000000007.json"
 
 
-def _arrays(doc):
-    recent = doc.get("filings", {}).get("recent", doc)
-    return recent.get("accessionNumber", []), recent.get("acceptanceDateTime", [])
+def _fetch(name, minute, accessions=None, clocks=None, error=None, files=()):
+    """A made-up download of one live file for the tests' only block."""
+    arrays = {"accessionNumber": accessions, "acceptanceDateTime": clocks or [f"{a}@{minute}" for a in accessions or []]}
+    body = {"filings": {"recent": arrays, "files": [{"name": f} for f in files]}} if name == ROOT else arrays
+    return (f"https://host.example.test/{name}", dt.datetime(2026, 7, 1, 12, minute),
+            bytearray(json.dumps(body).encode()) if accessions is not None else None, error, BLOCK, 7)
 
 
-def _python_matching(targets, fetches):
-    """The block search written as a loop: own file, root file, listed history files."""
-    observations, reports = [], {}
-    by_block = {}
-    for f in fetches:
-        by_block.setdefault(f.source_file, []).append(f)
-    for block, rows in by_block.items():
-        files = {f.source_url.rsplit("/", 1)[-1]: f for f in rows}
-        cik = rows[0].cik
-        block_targets = [t for t in targets if t.source_file == block]
-        live, where, error = {}, {}, None
-
-        def take(f, accs, clocks, only_missing):
-            for a, c in zip(accs, clocks):
-                if only_missing and (a in live or a not in wanted):
-                    continue
-                live[a], where[a] = c, f
-
-        wanted = {t.accession_number for t in block_targets}
-        own = files.get(block)
-        root_name = f"CIK{cik:010d}.json"
-        if own is None or own.body is None:
-            error = (own.error if own is not None else None) or "fetch failed"
-        elif _load(own) is None:
-            error = f"JSONDecodeError: unreadable JSON in {own.source_url}"
-        else:
-            doc = _load(own)
-            accs, clocks = _arrays(doc)
-            if len(accs) != len(clocks):
-                error = f"ValueError: Mismatched accession/timestamp arrays in {own.source_url}"
-            else:
-                take(own, accs, clocks, False)
-                root_doc = doc
-                if root_name != block and root_name in files:
-                    root = files[root_name]
-                    if root.body is None:
-                        error, root_doc = root.error or "fetch failed", None
-                    elif _load(root) is None:
-                        error, root_doc = f"JSONDecodeError: unreadable JSON in {root.source_url}", None
-                    else:
-                        root_doc = _load(root)
-                        raccs, rclocks = _arrays(root_doc)
-                        if len(raccs) != len(rclocks):
-                            error = f"ValueError: Mismatched accession/timestamp arrays in {root.source_url}"
-                            root_doc = None
-                        else:
-                            take(root, raccs, rclocks, True)
-                elif root_name != block:
-                    root_doc = None
-                for ref in (root_doc or {}).get("filings", {}).get("files", []) if error is None else []:
-                    h = files.get(ref.get("name"))
-                    if h is None or ref.get("name") == block:
-                        continue
-                    if h.body is None:
-                        error = h.error or "fetch failed"
-                        break
-                    if _load(h) is None:
-                        error = f"JSONDecodeError: unreadable JSON in {h.source_url}"
-                        break
-                    haccs, hclocks = _arrays(_load(h))
-                    if len(haccs) == len(hclocks):
-                        take(h, haccs, hclocks, True)
-        matched = 0
-        for t in block_targets:
-            if t.accession_number in live:
-                f = where[t.accession_number]
-                matched += 1
-                observations.append((f.source_url, t.accession_number, live[t.accession_number], _utc(f.retrieved_at),
-                                     t.cik, t.zip_text, block))
-        reports[block] = (matched, len(block_targets) - matched, error, len(rows))
-    return sorted(observations, key=repr), reports
-
-
-def test_live_matching_matches_python(spark, folder):
-    fetches = tables.read_table(spark, folder, "json_fetches").collect()
-    fetched = {(f.source_file, f.cik) for f in fetches}
-    targets = [t for t in jobs._fetched_targets(spark, folder).collect() if (t.source_file, t.cik) in fetched]
-    expected_obs, expected_reports = _python_matching(targets, fetches)
-    got = sorted(((r.source_url, r.accession_number, r.acceptance_datetime_text, _utc(r.retrieved_at), r.cik, r.zip_text,
-                   r.source_file) for r in jobs.ingest_live_responses(spark, folder).collect()), key=repr)
-    assert got == expected_obs
-    from clockfix.operators import live_files
-    _, report = live_files.match_live_responses(jobs._fetched_targets(spark, folder),
-                                                tables.read_table(spark, folder, "json_fetches"))
-    got_reports = {r.block_name: (r.matched, r.missing, r.error, r.requests) for r in report.collect()}
-    assert got_reports == expected_reports
+def _match(spark, *fetches):
+    targets = spark.createDataFrame([(7, a, "t", BLOCK) for a in ("a", "b", "c")], TARGET)
+    observations, report = live_files.match_live_responses(targets, spark.createDataFrame(fetches, FETCH))
+    row = report.first()
+    return sorted(r.acceptance_datetime_text for r in observations.collect()), (row.matched, row.missing, row.error, row.requests)
+
+
+def test_live_files_are_searched_in_order(spark):
+    older = "CIK0000000007-submissions-002.json"
+    found = _match(spark, _fetch(BLOCK, 1, ["a"]), _fetch(ROOT, 2, ["a", "b"], files=[older]), _fetch(older, 3, ["b", "c", "c"]))
+    assert found == (["a@1", "b@2", "c@3"], (3, 0, None, 3))
+
+
+def test_a_later_success_settles_a_failed_attempt(spark):
+    assert _match(spark, _fetch(BLOCK, 1, error="HTTP 503"), _fetch(BLOCK, 2, ["a", "b"])) == (["a@2", "b@2"], (2, 1, None, 2))
+    assert _match(spark, _fetch(BLOCK, 1, ["a"]), _fetch(ROOT, 2, error="HTTP 503")) == (["a@1"], (1, 2, "HTTP 503", 2))
+
+
+def test_each_good_download_gives_an_observation(spark):
+    assert _match(spark, _fetch(BLOCK, 1, ["a"]), _fetch(BLOCK, 5, ["a"])) == (["a@1", "a@5"], (1, 2, None, 2))
+
+
+def test_unequal_arrays_stop_the_search(spark):
+    found = _match(spark, _fetch(BLOCK, 1, ["a", "b"], ["x"]), _fetch(ROOT, 2, ["c"]))
+    assert found[0] == [] and found[1][2].startswith("ValueError: Mismatched")
+
+
+def test_second_sixty_is_no_valid_clock(spark):
+    rows = [("a", 1, "u", None, 1.0, 200, bytearray(b"<ACCEPTANCE-DATETIME>20250101090060"), None)]
+    fetched = spark.createDataFrame(rows, "accession_number string, cik long, source_url string, retrieved_at timestamp, "
+                                          "elapsed_ms double, http_status int, body binary, error string")
+    row = collection.parse_headers(fetched).first()
+    assert row.acceptance_datetime is None and row.error.startswith("ValueError")

@@ -1,10 +1,8 @@
 """Extraction on built archives, and against a plain-Python flattening of the test archive."""
 
 import json
-import os
 
 import pytest
-from pyspark.sql.utils import AnalysisException
 
 from clockfix.operators import extract
 from clockfix.plans.extract_job import extract_snapshot, read_snapshot, snapshot_tables
@@ -75,33 +73,22 @@ def test_snapshot_is_written_once(spark, scratch):
         extract_snapshot(spark, members, f"{scratch}/snap")
 
 
-def _python_filings(rows):
-    """Plain-Python flattening of the recent arrays: (cik, source_file, accession, clock text)."""
-    out = []
-    for member, body in rows:
-        if not (member.startswith("CIK") and member.endswith(".json") and "-submissions-" not in member):
-            continue
-        data = json.loads(body)
-        recent = data.get("filings", {}).get("recent", data)
-        n = max((len(v) for v in recent.values()), default=0)
-        for i in range(n):
-            def at(key):
-                values = recent.get(key, [])
-                return values[i] if i < len(values) else None
-            out.append((int(data["cik"]), member, at("accessionNumber"), at("acceptanceDateTime")))
-    return sorted(out, key=repr)
-
-
-def test_recent_filings_match_python(spark, data_dir):
-    path = os.path.join(data_dir, "sf0.01", "archive_members.parquet")
-    try:
-        members = spark.read.parquet(path)
-    except AnalysisException:
-        pytest.skip("archive table absent")
-    expected = _python_filings([(r.member, r.body) for r in members.collect()])
-    got = snapshot_tables(members)["filings"].where("source_file NOT LIKE '%-submissions-%'").select(
-        "cik", "source_file", "accessionNumber", "acceptanceDateTime").collect()
-    assert sorted((tuple(r) for r in got), key=repr) == expected
+def test_unreadable_members_fail_by_name(spark):
+    good = ("CIK0000000001.json", doc(1, {"accessionNumber": ["a"]}, files=["CIK0000000001-submissions-001.json"]))
+    for bad in (("CIK0000000002.json", doc(2, {"accessionNumber": ["b"]})[:-9]),
+                ("CIK0000000001-submissions-001.json", '{"accessionNumber": ["h1", ')):
+        with pytest.raises(Exception, match=f"Unreadable JSON in archive member {bad[0]}"):
+            snapshot_tables(spark.createDataFrame([good, bad], MEMBERS))["filings"].collect()
+
+
+def test_history_is_read_once_for_each_listing_primary(spark):
+    history = "CIK0000000001-submissions-001.json"
+    members = [("CIK0000000001.json", doc(1, {"accessionNumber": ["a"]}, files=[history, history])),
+               ("CIK0000000009.json", doc(1, {"accessionNumber": ["b"]}, files=[history])),
+               (history, json.dumps({"accessionNumber": ["h1"]}))]
+    rows = snapshot_tables(spark.createDataFrame(members, MEMBERS))["filings"].collect()
+    assert sorted((r.accessionNumber, r.source_file) for r in rows) == [
+        ("a", "CIK0000000001.json"), ("b", "CIK0000000009.json"), ("h1", history), ("h1", history)]
 
 
 def test_zip_archive_source(spark, scratch):
