@@ -53,9 +53,9 @@ def train(samples: DataFrame) -> list[float] | None:
 
     Returns None unless both kinds occur.
     """
-    at = F.sequence(F.lit(1), F.length("value") - 1)
-    pairs = samples.filter(F.length("value") > 1).select("random", F.explode(F.transform(
-        at, lambda i: F.substring(F.col("value"), i, F.lit(2)))).alias("pair"))
+    letters = samples.filter(F.length("value") > 1).select("random", F.split("value", "").alias("letters"))
+    pairs = letters.select("random", F.explode(F.zip_with(
+        "letters", F.slice("letters", 2, F.size("letters")), lambda a, b: F.concat(a, b))).alias("pair"))
     counts = pairs.filter(F.col("pair").rlike("^[!-~]{2}$")).groupBy("random", "pair").count().collect()
     table = {True: [1.0] * _SIZE ** 2, False: [1.0] * _SIZE ** 2}
     if {r.random for r in counts} != {True, False}:
@@ -71,11 +71,13 @@ def ratio(token: Column, model: list[float]) -> Column:
     """Log-likelihood ratio of a printable ASCII token."""
     weights = F.split(F.lit(",".join(f"{w:.4f}" for w in model)), ",").cast("array<double>")
 
-    def weight(i: Column) -> Column:
-        first, second = (F.ascii(F.substring(token, i + k, F.lit(1))) - _FIRST for k in (0, 1))
-        return F.get(weights, first * _SIZE + second)
+    def add(done: Column, letter: Column) -> Column:
+        code = F.ascii(letter) - _FIRST
+        weight = F.coalesce(F.get(weights, done["last"] * _SIZE + code), F.lit(0.0))
+        return F.struct(code.alias("last"), (done["total"] + weight).alias("total"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0), lambda total, i: total + weight(i))
+    start = F.struct(F.lit(None).cast("int").alias("last"), F.lit(0.0).alias("total"))
+    return F.aggregate(F.split(token, ""), start, add, lambda done: done["total"])
 
 
 def random_tokens(text: Column, model: list[float]) -> Column:
