@@ -74,8 +74,10 @@ def find(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
                         *[found.alias(f"kind{i}") for i, found in enumerate(seeds(column))],
                         spans.matches(column, IDENTIFIER).alias("other"))
     known = F.array_sort(F.concat(*[spans.spans(F.col(f"kind{i}"), i) for i in range(4)]))
-    seen = saved(kinds.select("mark", F.concat("kind0", "kind1", "kind2", "kind3").alias("seeds"),
-                              F.col("other")).filter("size(seeds) + size(other) > 0")
+    # Saved with the rows, so that each text is searched once.
+    scanned = saved(kinds.select("row", "mark", known.alias("known"), F.concat("kind0", "kind1", "kind2", "kind3").alias("seeds"),
+                                 "other"), "pii-scanned")
+    seen = saved(scanned.filter("size(seeds) + size(other) > 0")
                  .select("mark", "seeds", spans.free_of(F.col("other"), F.col("seeds")).alias("other")).distinct(), "pii-seen")
     entities = seen.select("mark", F.explode("seeds").alias("m"), F.lit(True).alias("seed")).unionAll(
         seen.select("mark", F.explode("other").alias("m"), F.lit(False).alias("seed")))
@@ -86,7 +88,7 @@ def find(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     trusted = _scored(graph).filter((F.col("score") >= LEAST_SCORE) & (F.col("seeds") >= LEAST_SEEDS)).select("pattern")
     more = saved(entities.filter("not seed").join(trusted, "pattern").groupBy("mark")
                  .agg(F.collect_list("span").alias("more")), "pii-more")
-    joined = kinds.select("row", "mark", known.alias("known")).join(more, "mark", "left")
+    joined = scanned.select("row", "mark", "known").join(more, "mark", "left")
     return joined.select("row", "known", F.when(F.col("more").isNull(), F.col("known")).otherwise(
         F.array_sort(F.concat("known", "more"))).alias("spans"))
 
