@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clockfix.functions.clocks import ny_clock
-from clockfix.functions.vocabulary import SUPPORTED_PROVENANCES
+from clockfix.functions.vocabulary import FALLBACK_PROVENANCES, SUPPORTED_PROVENANCES
 
 
 def snapshot_changes(old_groups: DataFrame, new_groups: DataFrame) -> DataFrame:
@@ -41,3 +41,30 @@ def ticker_filings(release: DataFrame, tickers: DataFrame) -> DataFrame:
         "release_row", "cik", "accessionNumber", "form", "ticker", "exchange",
         ny_clock(F.col("acceptanceDateTime")).alias("accepted_ny"),
         F.col("timestamp_provenance").isin(*SUPPORTED_PROVENANCES).alias("supported"))
+
+
+def block_collection_yield(raw: DataFrame, live: DataFrame, reports: DataFrame, before: DataFrame,
+                           after: DataFrame) -> DataFrame:
+    """Per fetch round of a block, how many of its filings the live files matched and the next release resolved.
+
+    Rounds come from the live observations and, where nothing matched, from the fetch reports.
+    All counts are of distinct accessions.
+    """
+    held = raw.where("accessionNumber is not null").select(
+        "source_file", F.col("accessionNumber").alias("accession_number")).distinct()
+    sizes = held.groupBy("source_file").agg(F.count("*").alias("targets"))
+    unresolved = before.where(F.col("timestamp_provenance").isin(*FALLBACK_PROVENANCES)).select(
+        F.col("accessionNumber").alias("accession_number"), F.lit(True).alias("unresolved")).distinct()
+    resolved = after.where("timestamp_reference_id is not null").select(
+        F.col("accessionNumber").alias("accession_number"), F.lit(True).alias("resolved")).distinct()
+    empty = reports.where("matched = 0").select(
+        F.col("block_name").alias("source_file"), "retrieved_at", F.lit(None).cast("string").alias("accession_number"))
+    seen = live.select("source_file", "retrieved_at", "accession_number").unionByName(empty).distinct()
+    matched = seen.join(held.withColumn("held", F.lit(True)), ["source_file", "accession_number"], "left").join(
+        unresolved, "accession_number", "left").join(resolved, "accession_number", "left")
+    rounds = matched.groupBy("source_file", "retrieved_at").agg(
+        F.count_if("held").alias("matched"), F.count_if(F.expr("held and unresolved")).alias("unresolved_before"),
+        F.count_if(F.expr("held and unresolved and resolved")).alias("resolved_after"))
+    return rounds.join(sizes, "source_file", "left").select(
+        "source_file", "retrieved_at", F.coalesce("targets", F.lit(0)).cast("bigint").alias("targets"),
+        "matched", "unresolved_before", "resolved_after")

@@ -472,3 +472,20 @@ STATEMENTS.update({
                          f"FROM archive_members, range(coalesce(json_array_length(body, '$.filings.files'), 0)::BIGINT) "
                          f"AS p(i) WHERE {PRIMARY}",
 })
+
+STATEMENTS["block_collection_yield"] = """
+WITH rounds AS (SELECT source_file, retrieved_at FROM live_obs
+                UNION SELECT block_name, retrieved_at FROM block_reports WHERE matched = 0),
+held AS (SELECT DISTINCT source_file, accessionNumber AS a FROM filings WHERE accessionNumber IS NOT NULL),
+sizes AS (SELECT source_file, count(*) AS n FROM held GROUP BY source_file),
+unresolved AS (SELECT DISTINCT accessionNumber AS a FROM prior_release WHERE timestamp_provenance IN
+               ('unresolved_raw_as_eastern', 'special_form_unresolved_raw_as_eastern')),
+resolved AS (SELECT DISTINCT accessionNumber AS a FROM later_release WHERE timestamp_reference_id IS NOT NULL),
+hits AS (SELECT DISTINCT l.source_file, l.retrieved_at, h.a, u.a AS u, r.a AS r FROM live_obs l
+         JOIN held h ON h.source_file = l.source_file AND h.a = l.accession_number
+         LEFT JOIN unresolved u ON u.a = h.a LEFT JOIN resolved r ON r.a = u.a)
+SELECT rounds.source_file, rounds.retrieved_at, coalesce(any_value(sizes.n), 0)::BIGINT AS targets,
+       count(hits.a) AS matched, count(hits.u) AS unresolved_before, count(hits.r) AS resolved_after
+FROM rounds LEFT JOIN sizes ON sizes.source_file = rounds.source_file
+LEFT JOIN hits ON hits.source_file = rounds.source_file AND hits.retrieved_at IS NOT DISTINCT FROM rounds.retrieved_at
+GROUP BY rounds.source_file, rounds.retrieved_at"""

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from clockfix.functions.vocabulary import HEADER_ARCHIVE
 from clockfix.operators import collection
 from clockfix.sources.lineage import identity_digest, lineage_of, read_if_exists
-from clockfix.streaming.compaction import append_observations
 
 
 def _stamp() -> str:
@@ -65,8 +64,3 @@ def ingest_header_responses(spark: SparkSession, responses: DataFrame, log: str)
     parsed.write.mode("errorifexists").parquet(shard)
     written = spark.read.parquet(shard)
     return written.select(*parsed.columns)
-
-
-def append_header_batch(batch: DataFrame, log: str) -> None:
-    append_observations(collection.parse_headers(batch), log)
-

@@ -478,3 +478,9 @@ def response_consistency(spark: SparkSession, folder: str) -> DataFrame:
 def ticker_filings(spark: SparkSession, folder: str) -> DataFrame:
     """Filings of listed companies with tickers and New York acceptance times."""
     return reviews.ticker_filings(_read(spark, folder, "later_release"), extract_tickers(spark, folder))
+
+
+def block_collection_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """What each fetch round of a block matched and resolved, to choose what to fetch first."""
+    return reviews.block_collection_yield(*[_read(spark, folder, name) for name in (
+        "filings", "live_obs", "block_reports", "prior_release", "later_release")])

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("filings", "old_filings", "prior_release", "live_obs", "sgml_obs", "header_fetches",
+TABLES = ("filings", "old_filings", "prior_release", "later_release", "live_obs", "sgml_obs", "header_fetches",
           "json_fetches", "block_reports", "archive_members")
 
 
