@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clockfix.llm.hashes import SPACES, words
@@ -27,6 +27,8 @@ POWER = 0.7
 # Raking ends once every marginal is within this share of its target.
 TOLERANCE = 5e-3
 MOST_SWEEPS = 30
+# Sweeps in one Spark job; the gap is looked at after each job.
+SWEEPS_AT_ONCE = 5
 DIMENSIONS = ("source", "lang", "topic")
 _ROWS_AT_ONCE = 2000
 
@@ -87,29 +89,29 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, p
     cells' tokens to the given power. Values without a target, or without tokens, get weight zero.
     """
     cells = saved(cells.filter("tokens > 0").withColumn("weight", F.col("tokens").cast("double")), "mix-cells")
-    wanted = {}
+    start = cells
     for name in DIMENSIONS:
         if targets and name in targets:
             share = cells.sparkSession.createDataFrame(list(targets[name].items()), f"{name} string, wanted double")
-            share = share.join(cells.select(name).distinct(), name)
+            share = share.join(start.select(name).distinct(), name)
         else:
-            share = cells.groupBy(name).agg(F.sum(F.pow("tokens", F.lit(power))).alias("wanted"))
+            share = start.groupBy(name).agg(F.sum(F.pow("tokens", F.lit(power))).alias("wanted"))
         total = share.agg(F.sum("wanted").alias("total"))
-        wanted[name] = saved(share.crossJoin(F.broadcast(total)).select(name, (F.col("wanted") / F.col("total")).alias("wanted")), "mix-targets")
-    for _ in range(MOST_SWEEPS):
-        gap = []
-        for name in DIMENSIONS:
-            margin = cells.groupBy(name).agg(F.sum("weight").alias("margin")).join(wanted[name], name, "left")
-            factor = F.coalesce(F.when(F.col("margin") > 0, F.col("wanted") / F.col("margin")), F.lit(0.0))
-            cells = cells.join(margin.select(name, factor.alias(f"by_{name}")), name)
-            cells = cells.withColumn("weight", F.col("weight") * F.col(f"by_{name}"))
-            gap.append(F.max(F.when(F.col("weight") > 0, F.abs(F.col(f"by_{name}") - 1))))
-        cells = saved(cells, "mix-sweep")
-        worst = cells.agg(F.greatest(*gap)).first()[0]
-        cells = cells.drop(*[f"by_{name}" for name in DIMENSIONS])
+        share = share.crossJoin(F.broadcast(total)).select(name, (F.col("wanted") / F.col("total")).alias(f"{name}_wanted"))
+        cells = cells.join(share, name, "left").fillna(0.0, f"{name}_wanted")
+    for _ in range(0, MOST_SWEEPS, SWEEPS_AT_ONCE):
+        for _ in range(SWEEPS_AT_ONCE):
+            for name in DIMENSIONS:
+                # The windows hold cells, not documents; Spark spills those of a value with very many.
+                margin = F.sum("weight").over(Window.partitionBy(name))
+                factor = F.when(margin > 0, F.col(f"{name}_wanted") / margin).otherwise(0.0)
+                cells = cells.withColumn(f"{name}_factor", factor).withColumn("weight", F.col("weight") * F.col(f"{name}_factor"))
+        cells = saved(cells, "mix-sweeps")
+        gaps = [F.abs(F.col(f"{name}_factor") - 1) for name in DIMENSIONS]
+        worst = cells.filter("weight > 0").agg(F.max(F.greatest(*gaps))).first()[0]
         if worst is None or worst <= TOLERANCE:
             break
-    return cells
+    return cells.select(*start.columns)
 
 
 def _place(key: Column, text: Column, seed: int) -> Column:
