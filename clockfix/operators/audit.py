@@ -9,10 +9,11 @@ from clockfix.functions.clocks import ny_instant
 from clockfix.functions.sampling import smallest_by_hash
 from clockfix.functions.stats import binomial_upper_bound
 from clockfix.functions.vocabulary import MISSING_TAG_ERROR
-from clockfix.operators.collection import latest_attempts
+from clockfix.operators.collection import latest_attempts, parse_headers
 
 SAMPLE_COLUMNS = ["sample_row", "cik", "accessionNumber", "source_file", "form", "predicted",
                   "timestamp_provenance"]
+LOG_COLUMNS = ["accession_number", "cik", "acceptance_datetime", "source_url", "retrieved_at", "error", "origin"]
 
 
 def with_positions(release: DataFrame) -> DataFrame:
@@ -38,16 +39,10 @@ def draw_sample(positioned: DataFrame, n: int, seed: int, population: int) -> Da
                          F.col("acceptanceDateTime").alias("predicted"), "timestamp_provenance")
 
 
-BROADCAST_SAMPLE_ROWS = 1_000_000
-
-
 def sampled_log(sample: DataFrame, log: DataFrame) -> DataFrame:
-    """Log rows of sampled accessions. A saved sample's size is read from its files; up to
-    ``BROADCAST_SAMPLE_ROWS`` accessions are broadcast, a larger sample is joined normally."""
+    """Log rows of sampled accessions."""
     accs = sample.where(F.col("accessionNumber").isNotNull()).select(
         F.col("accessionNumber").alias("accession_number")).distinct()
-    if sample.count() <= BROADCAST_SAMPLE_ROWS:
-        accs = F.broadcast(accs)
     return log.join(accs, "accession_number", "left_semi")
 
 
@@ -78,6 +73,25 @@ def reuse_cached_headers(sample: DataFrame, cache: DataFrame, audit_log: DataFra
     return rows
 
 
+def new_attempts(sample: DataFrame, log: DataFrame, responses: DataFrame) -> DataFrame:
+    """Fetched headers that the audit's log still lacks, for sampled accessions without a reused row.
+
+    An accession's first response counts as 'audit_fetch'. Only if that failed, other than by a
+    missing tag, does the next one count, as 'audit_retry'. Later responses are left out.
+    """
+    reused = log.where(F.col("origin") == "existing_cache").select("accession_number")
+    fetched = parse_headers(sampled_log(sample, responses.distinct())).select(*LOG_COLUMNS)
+    logged = log.where(F.col("origin") != "existing_cache")
+    fresh = fetched.join(reused, "accession_number", "left_anti").join(
+        logged.select("accession_number", "retrieved_at"), ["accession_number", "retrieved_at"], "left_anti")
+    attempts = logged.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
+    in_order = Window.partitionBy("accession_number").orderBy("fresh", "retrieved_at")
+    failed = F.col("error").isNotNull() & ~F.col("error").startswith(MISSING_TAG_ERROR)
+    ranked = attempts.withColumn("nth", F.row_number().over(in_order)).withColumn("retry", F.lag(failed).over(in_order))
+    return ranked.where("fresh and (nth = 1 or (nth = 2 and retry))").withColumn(
+        "origin", F.when(F.col("nth") == 1, "audit_fetch").otherwise("audit_retry")).select(*LOG_COLUMNS)
+
+
 def audit_outcomes(sample: DataFrame, log: DataFrame) -> DataFrame:
     """Each sampled row against the latest header attempt of its accession."""
     latest = latest_attempts(sampled_log(sample, log)).select(

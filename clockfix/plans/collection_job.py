@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from clockfix.functions.vocabulary import HEADER_ARCHIVE
-from clockfix.operators import collection
+from clockfix.operators import collection, live_files
 from clockfix.sources.lineage import identity_digest, lineage_of, read_if_exists
 
 
@@ -57,6 +57,20 @@ def plan_header_collection(spark: SparkSession, release: DataFrame, log: DataFra
     return spark.read.parquet(path)
 
 
+def ingest_live_responses(spark: SparkSession, targets: DataFrame, responses: DataFrame, observations: str,
+                          reports: str) -> DataFrame:
+    """Match fetched live files and append the observations and the block reports to their logs.
+
+    Reports come last: a run stopped between the two leaves its blocks pending, and observations
+    that are then saved again change no result. Returns the new observations.
+    """
+    found, report = live_files.match_live_responses(targets, responses)
+    shard = f"shard-{_stamp()}"
+    found.write.mode("errorifexists").parquet(f"{observations}/{shard}")
+    report.write.mode("errorifexists").parquet(f"{reports}/{shard}")
+    return spark.read.parquet(f"{observations}/{shard}")
+
+
 def ingest_header_responses(spark: SparkSession, responses: DataFrame, log: str) -> DataFrame:
     """Parse fetched headers and append them to the header log as a new shard."""
     parsed = collection.parse_headers(responses)

@@ -4,7 +4,7 @@ Each table is written into its own attempt folder under ``<out>/staging``; a row
 marks an attempt complete. The manifest (table, rows, path) is written last and is the only
 thing readers trust, so no table is exposed until all are written. A stopped run resumes:
 completed attempts are reused and the rest are written again into new attempt folders, giving
-the same tables because every step is deterministic.
+the same tables because every step is deterministic. A resumed run refuses another archive.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clockfix.operators import extract
+from clockfix.operators.release import table_fingerprint
 from clockfix.sources.lineage import read_if_exists
 
 TABLES = ("filings", "companies", "addresses", "tickers", "former_names", "files")
@@ -49,6 +50,7 @@ def extract_snapshot(spark: SparkSession, members: DataFrame, out: str) -> DataF
     """Write the six tables under ``out`` and return (table_name, row_count)."""
     if read_if_exists(spark, f"{out}/manifest", "json") is not None:
         raise FileExistsError(f"{out} already holds an extracted snapshot")
+    _check_archive(spark, members, f"{out}/staging/archive")
     docs = _staged(spark, extract.primaries(members), f"{out}/staging/documents")
     manifest = []
     for name, df in snapshot_tables(members, docs).items():
@@ -72,6 +74,16 @@ def extract_snapshot(spark: SparkSession, members: DataFrame, out: str) -> DataF
     return spark.read.json(f"{out}/manifest").select("table_name", F.col("row_count").cast("bigint"))
 
 
+def _check_archive(spark: SparkSession, members: DataFrame, path: str) -> None:
+    """Record which archive is extracted, or fail if an earlier attempt read another one."""
+    now = table_fingerprint(members.select("member", "body"))
+    saved = read_if_exists(spark, path, "json")
+    if saved is None:
+        now.write.json(path)
+    elif tuple(saved.select("row_count", "row_hash").first()) != tuple(now.first()):
+        raise ValueError("the stopped extraction read another archive")
+
+
 def _staged(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     """``df`` written once under ``folder`` (reused by a resumed run) and read back."""
     done = read_if_exists(spark, f"{folder}/complete", "json")

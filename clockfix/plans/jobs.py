@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clockfix.operators import audit, checks, collection, extract, live_files, pairs, release, reviews, scoring
 from clockfix.operators.pairs import clock_groups as _clock_groups
 from clockfix.operators.seed import write_seed_release
-from clockfix.plans import audit_job, collection_job, extract_job, reconcile_job, release_job
+from clockfix.plans import audit_job, collection_job, extract_job, reconcile_job, release_job, update_job
 from clockfix.plans.reconcile import Reconciliation
 from clockfix.session import work_folder
 from clockfix.sources import tables
@@ -231,8 +231,9 @@ def _fetched_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_live_responses(spark: SparkSession, folder: str) -> DataFrame:
-    observations, _ = live_files.match_live_responses(_fetched_targets(spark, folder), _read(spark, folder, "json_fetches"))
-    return observations
+    run = _work(spark, "live-log")
+    return collection_job.ingest_live_responses(
+        spark, _fetched_targets(spark, folder), _read(spark, folder, "json_fetches"), f"{run}/observations", f"{run}/reports")
 
 
 def block_fetch_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,6 +339,12 @@ def audit_release(spark: SparkSession, folder: str) -> DataFrame:
                                    _audit_folder(spark, folder))
 
 
+def audit_observation_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit's own header log after reusing known headers and adding newly fetched ones."""
+    return audit_job.extend_log(spark, tables.table_path(folder, "prior_release"), _read(spark, folder, "sgml_obs"),
+                                _read(spark, folder, "header_fetches"), _audit_folder(spark, folder))
+
+
 # -------------------------------------------------------------------------------- scoring
 def _comparison(spark: SparkSession, folder: str) -> DataFrame:
     r = reconciliation(spark, folder)
@@ -452,11 +459,20 @@ def release_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_release(spark: SparkSession, folder: str) -> DataFrame:
     """The whole correction written with its diagnostics; returns the written release."""
-    roles = {"raw": ["filings"], "previous": ["prior_release"], "live": ["live_obs"], "sgml": ["sgml_obs"]}
+    roles = {"raw": ["filings"], "previous": ["prior_release"], "live": ["live_obs"], "sgml": ["sgml_obs"],
+             "previous_raw": ["old_filings"]}
     inputs = lineage_of(spark, {role: [tables.table_path(folder, n) for n in names] for role, names in roles.items()})
     return reconcile_job.reconcile(spark, reconciliation(spark, folder), _work(spark, "release"), inputs=inputs)
 
 
+def update_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The next corrected release, made from a new archive, the latest release and all evidence."""
+    read = [_read(spark, folder, n) for n in ("next_archive", "filings", "later_release", "live_obs", "sgml_obs")]
+    return update_job.update_release(spark, *read, _work(spark, "update")).select(
+        "cik", "accessionNumber", "source_file", "form", "acceptanceDateTime", "timestamp_provenance",
+        "timestamp_reference_id", "timestamp_interpretation")
+
+
 def release_evidence_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Release rows with header or live evidence, per provenance and filing year."""
     return checks.release_evidence_coverage(_read(spark, folder, "prior_release"), _read(spark, folder, "sgml_obs"),

@@ -64,3 +64,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def reveal(spark: SparkSession, finished: str, path: str) -> None:
+    """Give a completely written folder its final name, which must be free."""
+    if folder_exists(spark, path):
+        raise FileExistsError(f"{path} already exists")
+    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (finished, path))
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+        raise RuntimeError(f"{finished} could not be renamed to {path}")

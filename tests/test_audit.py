@@ -4,7 +4,9 @@ import glob
 import pytest
 
 from clockfix.functions.stats import binomial_upper_bound
-from clockfix.plans.audit_job import audit_release, freeze_sample
+from clockfix.functions.vocabulary import MISSING_TAG_ERROR
+from clockfix.operators import audit
+from clockfix.plans.audit_job import audit_release, extend_log, freeze_sample
 
 UTC = dt.timezone.utc
 LOG = ("accession_number string, cik bigint, acceptance_datetime timestamp_ntz, source_url string, retrieved_at timestamp, "
@@ -34,7 +36,7 @@ def test_audit_counts_and_bound(spark, scratch):
     summary = audit_release(spark, path, log, f"{scratch}/audit", n=2, seed=7).first()
     assert (summary.sampled_rows, summary.verified_rows, summary.errors, summary.unavailable_rows) == (2, 2, 1, 0)
     assert round(summary.error_upper_95_among_verifiable, 6) == 0.974679
-    csv_lines = sum(len(open(f).read().splitlines()) for f in glob.glob(f"{scratch}/audit/sample_csv/*.csv"))
+    csv_lines = sum(len(open(f).read().splitlines()) for f in glob.glob(f"{scratch}/audit/frozen/sample_csv/*.csv"))
     assert csv_lines == 3
 
 
@@ -77,3 +79,33 @@ def test_hash_threshold_equals_full_ordering(spark):
     assert got == expected
     small = [r.row for r in smallest_by_hash(df, key, "row", 37, 10).collect()]
     assert sorted(small) == sorted(expected)
+
+
+def test_log_takes_each_header_once(spark, scratch):
+    path = f"{scratch}/release"
+    rows = [(1, a, "f", "4", dt.datetime(2025, 7, 1, 12, tzinfo=UTC), "sgml" if a < "C" else "live_pair") for a in "ABCDE"]
+    spark.createDataFrame(rows, "cik int, accessionNumber string, source_file string, form string, "
+                                "acceptanceDateTime timestamp, timestamp_provenance string").write.parquet(path)
+    t0 = dt.datetime(2026, 9, 1, tzinfo=UTC)
+    cache = spark.createDataFrame([("A", 1, dt.datetime(2025, 7, 1, 8), "u", t0, None, "network"),
+                                   ("Z", 1, dt.datetime(2025, 7, 1, 8), "u", t0, None, "network")], LOG)
+    # Header bodies made up for the test.
+    body = b"<ACCEPTANCE-DATETIME>20250701090000"
+    fetches = [("A", 0, body, None), ("B", 0, None, "TimeoutError: late"), ("B", 1, body, None), ("B", 2, body, None),
+               ("C", 0, b"none", None), ("C", 1, body, None), ("D", 0, None, "TimeoutError: late"), ("Z", 0, body, None)]
+
+    def responses(some):
+        return spark.createDataFrame(
+            [(a, 1, "u", t0 + dt.timedelta(days=day), 200, 1.0, b, e) for a, day, b, e in some],
+            "accession_number string, cik bigint, source_url string, retrieved_at timestamp, http_status int, "
+            "elapsed_ms double, body binary, error string")
+
+    expected = [("A", "existing_cache"), ("B", "audit_fetch"), ("B", "audit_retry"), ("C", "audit_fetch"), ("D", "audit_fetch")]
+    for _ in range(2):
+        log = extend_log(spark, path, cache, responses(fetches), f"{scratch}/audit", n=5, seed=1)
+        assert sorted((r.accession_number, r.origin) for r in log.collect()) == expected
+    log = extend_log(spark, path, cache, responses([("D", 5, body, None)]), f"{scratch}/audit", n=5, seed=1)
+    assert sorted((r.accession_number, r.origin) for r in log.collect()) == expected + [("D", "audit_retry")]
+    outcomes = audit.audit_outcomes(freeze_sample(spark, path, f"{scratch}/audit", n=5, seed=1), log)
+    assert {tuple(r) for r in audit.audit_by_provenance(outcomes).collect()} == {("sgml", 2, 2, 1), ("live_pair", 3, 1, 1)}
+    assert {tuple(r) for r in audit.audit_unavailable(outcomes).collect()} == {(MISSING_TAG_ERROR, 1), (None, 1)}

@@ -3,6 +3,7 @@ import datetime as dt
 
 from clockfix.functions.vocabulary import MISSING_TAG_ERROR
 from clockfix.operators import collection, live_files
+from clockfix.plans.collection_job import ingest_live_responses
 
 UTC = dt.timezone.utc
 FETCH = ("source_url string, retrieved_at timestamp, http_status int, elapsed_ms double, body binary, error string, "
@@ -163,3 +164,21 @@ def test_unreadable_json_ends_the_search(spark):
     assert [r.accession_number for r in obs.collect()] == ["A"]
     r = report.first()
     assert (r.matched, r.missing) == (1, 1) and r.error.startswith("JSONDecodeError")
+
+
+def test_saved_reports_settle_blocks(spark, scratch):
+    # Live JSON files made up for the test: one fetched, one failed.
+    t0 = dt.datetime(2026, 9, 1, tzinfo=UTC)
+    body = b'{"filings": {"recent": {"accessionNumber": ["A"], "acceptanceDateTime": ["x"]}, "files": []}}'
+    names = ["CIK0000000001.json", "CIK0000000002.json"]
+    targets = spark.createDataFrame([(1, "A", "x", names[0]), (2, "B", "y", names[1])],
+                                    "cik bigint, accession_number string, zip_text string, source_file string")
+    responses = spark.createDataFrame([
+        (f"https://data.example.test/{names[0]}", t0, body, None, names[0], 1),
+        (f"https://data.example.test/{names[1]}", t0, None, "TimeoutError: late", names[1], 2)],
+        "source_url string, retrieved_at timestamp, body binary, error string, source_file string, cik bigint")
+    found = ingest_live_responses(spark, targets, responses, f"{scratch}/observations", f"{scratch}/reports")
+    assert [r.accession_number for r in found.collect()] == ["A"]
+    reports = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/reports")
+    pending = collection.pending_blocks(targets.select("source_file", "cik"), reports).collect()
+    assert [tuple(r) for r in pending] == [(names[1], 2, 1)]
