@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from clockfix.functions.clocks import utc_clock
+from clockfix.operators.pairs import with_merged_pairs
 from clockfix.operators.seed import seed_release
 from clockfix.plans.reconcile import Reconciliation
 
@@ -221,3 +222,12 @@ def test_tiers_and_supported_set_are_parameters(spark):
     strict = Reconciliation(spark.createDataFrame([raw_row("S", t("16:00"))], RAW), seeded,
                             supported=("sgml", "live_pair"))
     assert strict.release().first().timestamp_provenance == "unresolved_raw_as_eastern"
+
+
+def test_differing_pair_proposals_conflict(spark):
+    rows = [("same", z("16:00"), z("16:00")), ("differ", z("16:00"), z("17:00")), ("one", z("16:00"), None), ("none", None, None)]
+    proposals = spark.createDataFrame(rows, "accession string, snapshot_instant timestamp, cross_instant timestamp")
+    found = {r.accession: (r.pair_conflict, r.pair_instant is not None, r.pair_evidence)
+             for r in with_merged_pairs(proposals).collect()}
+    assert found == {"same": (False, True, "both"), "differ": (True, False, None), "one": (False, True, "snapshot_only"),
+                     "none": (False, False, None)}
