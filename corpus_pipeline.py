@@ -19,10 +19,18 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    kept = saved(groups.filter("id = component").select(F.col("id").alias("doc_id")).distinct(), "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keeps the document with the smallest id of each near-duplicate group, or one without an id if none has any.
+
+    Documents are told apart by id and text together, as ids may be missing or shared.
+    """
+    name = F.xxhash64("doc_id", F.col("doc_id").isNull(), "text")
+    named = docs.select(name.alias("name"), "doc_id", "text")
+    groups = simhash.near_duplicates(named, key="name").select(F.col("id").alias("name"), "component").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "name"))
+    kept = named.select("name", "doc_id").distinct().join(groups, "name").groupBy("component").agg(first.alias("first"))
+    kept = saved(kept.select("first.name"), "kept-documents")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    return docs.select(row, name.alias("name")).join(kept, "name", "left_semi").dropDuplicates(["name"]).select("row.*")
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
