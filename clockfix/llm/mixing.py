@@ -1,8 +1,9 @@
 """Mixing sources to target weights by iterative proportional fitting.
 
 Token counts by source, language and topic are raked until their three marginals meet the targets.
-Each document is then drawn with its cell's weight as probability, so that the expected tokens of
-the sample stand in the target proportions.
+The sample has a stated share of all tokens. Each document is drawn with its cell's chance, so that
+the expected tokens stand in the target proportions; a cell too small for its part is taken whole,
+and the other cells make up for it.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ TOPICS = 8
 # Rows that the topic model is fitted on at most, about.
 SAMPLE_ROWS = 1500
 BUCKETS = 1024
+# Tokens of the sample as a share of the tokens that have targets.
+SHARE = 0.2
 # Default targets are the marginals of the present cells, each to this power: below 1 small groups
 # gain weight. As one table has all three, they can be met together.
 POWER = 0.7
@@ -82,36 +85,57 @@ def _features(model: tuple[np.ndarray, np.ndarray], column: pa.Array) -> list[pa
     return [pa.array(np.concatenate(tokens), pa.int64()), pa.array(np.concatenate(topics).astype(np.int32), pa.int32())]
 
 
-def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = POWER) -> DataFrame:
-    """Adds ``weight`` to ``cells`` (source, lang, topic as text, tokens) whose marginals meet the targets.
+def _factor(wanted: Column, *by: str) -> Column:
+    """The factor by which the weights of each group, none above its ``most``, add up to ``wanted``.
+
+    With the cells in the order in which a growing factor fills them, the sum is the least over all
+    k of: the first k whole, and the others multiplied. So the factor is the greatest over all k.
+    """
+    group = Window.partitionBy(*by)
+    filled = group.orderBy(F.try_divide("most", "weight").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    whole = F.sum("most").over(group) - F.sum("most").over(filled)
+    return F.try_divide(wanted - whole, F.sum("weight").over(filled))
+
+
+def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = POWER,
+         share: float = SHARE) -> DataFrame:
+    """Adds ``weight`` to ``cells`` (source, lang, topic as text, tokens): its part of a sample whose marginals meet the targets.
 
     ``targets`` gives shares by dimension and value; a dimension without them gets the shares of the
     cells' tokens to the given power. Values without a target, or without tokens, get weight zero.
+    The sample has ``share`` of the tokens of all other cells, and no cell gives more than it has. A
+    value with fewer tokens than its target is taken whole, and the other values share the rest.
     """
-    cells = saved(cells.filter("tokens > 0").withColumn("weight", F.col("tokens").cast("double")), "mix-cells")
-    start = cells
+    start = cells = saved(cells.filter("tokens > 0"), "mix-cells")
     for name in DIMENSIONS:
         if targets and name in targets:
-            share = cells.sparkSession.createDataFrame(list(targets[name].items()), f"{name} string, wanted double")
-            share = share.join(start.select(name).distinct(), name)
+            wanted = cells.sparkSession.createDataFrame(list(targets[name].items()), f"{name} string, {name}_wanted double")
         else:
-            share = start.groupBy(name).agg(F.sum(F.pow("tokens", F.lit(power))).alias("wanted"))
-        total = share.agg(F.sum("wanted").alias("total"))
-        share = share.crossJoin(F.broadcast(total)).select(name, (F.col("wanted") / F.col("total")).alias(f"{name}_wanted"))
-        cells = cells.join(share, name, "left").fillna(0.0, f"{name}_wanted")
+            wanted = start.groupBy(name).agg(F.sum(F.pow("tokens", F.lit(power))).alias(f"{name}_wanted"))
+        cells = cells.join(wanted, name, "left").fillna(0.0, f"{name}_wanted")
+    has_target = F.least(*[F.col(f"{name}_wanted") for name in DIMENSIONS]) > 0
+    cells = saved(cells.withColumn("live", F.when(has_target, F.col("tokens")).otherwise(0).cast("double")), "mix-targets")
+    total = cells.agg(F.sum("live")).first()[0] or 1.0
+    cells = cells.withColumn("weight", F.col("live") / total).withColumn("most", F.col("weight") / share)
+    for name in DIMENSIONS:
+        values = cells.filter("live > 0").groupBy(name).agg(F.max(f"{name}_wanted").alias("weight"), F.sum("most").alias("most"))
+        values = values.withColumn("factor", _factor(F.lit(1.0)))
+        factor = F.broadcast(values.agg(F.max("factor").alias("factor")))
+        values = values.drop("factor").crossJoin(factor).select(name, F.least("most", F.col("weight") * F.col("factor")).alias(f"{name}_wanted"))
+        cells = cells.drop(f"{name}_wanted").join(values, name, "left").fillna(0.0, f"{name}_wanted")
     for _ in range(0, MOST_SWEEPS, SWEEPS_AT_ONCE):
         for _ in range(SWEEPS_AT_ONCE):
             for name in DIMENSIONS:
                 # The windows hold cells, not documents; Spark spills those of a value with very many.
-                margin = F.sum("weight").over(Window.partitionBy(name))
-                factor = F.when(margin > 0, F.col(f"{name}_wanted") / margin).otherwise(0.0)
-                cells = cells.withColumn(f"{name}_factor", factor).withColumn("weight", F.col("weight") * F.col(f"{name}_factor"))
+                group, wanted = Window.partitionBy(name), F.col(f"{name}_wanted")
+                cells = cells.withColumn("factor", _factor(wanted, name)).withColumn(
+                    f"{name}_gap", F.abs(F.try_divide(F.sum(F.least("weight", "most")).over(group), wanted) - 1)).withColumn(
+                    "weight", F.col("weight") * F.coalesce(F.max("factor").over(group), F.lit(0.0)))
         cells = saved(cells, "mix-sweeps")
-        gaps = [F.abs(F.col(f"{name}_factor") - 1) for name in DIMENSIONS]
-        worst = cells.filter("weight > 0").agg(F.max(F.greatest(*gaps))).first()[0]
+        worst = cells.filter("live > 0").agg(F.max(F.greatest(*[F.col(f"{name}_gap") for name in DIMENSIONS]))).first()[0]
         if worst is None or worst <= TOLERANCE:
             break
-    return cells.select(*start.columns)
+    return cells.select(*start.columns, F.least("weight", "most").alias("weight"))
 
 
 def _place(key: Column, text: Column, seed: int) -> Column:
@@ -120,11 +144,11 @@ def _place(key: Column, text: Column, seed: int) -> Column:
 
 
 def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, power: float = POWER, text: str = "text",
-        key: str = "doc_id", source: str = "source", language: str = "lang", seed: int = 1) -> DataFrame:
+        key: str = "doc_id", source: str = "source", language: str = "lang", seed: int = 1, share: float = SHARE) -> DataFrame:
     """Gives each document its chance in a sample of the target mixture.
 
     Returns ``row`` (the input row), ``topic``, ``n_tokens``, ``probability`` and ``sampled``. The
-    likeliest cell is drawn whole and the others in proportion. A NULL source or language counts
+    sample has about ``share`` of the tokens that have targets. A NULL source or language counts
     as an empty one. Texts without words have no tokens to weigh and are not sampled.
     """
     model = fit_topics(docs, text)
@@ -132,10 +156,10 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, pow
     found = found.select("row", F.coalesce(F.col(f"row.`{source}`").cast("string"), F.lit("")).alias("source"),
                          F.coalesce(F.col(f"row.`{language}`").cast("string"), F.lit("")).alias("lang"),
                          F.col("found.topic").cast("string").alias("topic"), "found.n_tokens")
-    cells = rake(found.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")), targets, power)
-    chance = F.col("weight") / F.col("tokens")
-    most = cells.agg(F.max(chance)).first()[0] or 1.0
-    chances = saved(cells.select(*DIMENSIONS, F.least(F.lit(1.0), chance / most).alias("probability")), "mix-chances")
+    cells = found.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
+    cells = saved(rake(cells, targets, power, share), "mix-chances")
+    total = cells.filter("weight > 0").agg(F.sum("tokens")).first()[0] or 0
+    chances = cells.select(*DIMENSIONS, F.least(F.lit(1.0), F.col("weight") * share * total / F.col("tokens")).alias("probability"))
     joined = found.join(chances, list(DIMENSIONS), "left")
     probability = F.when(F.col("n_tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
     place = _place(F.col(f"row.`{key}`"), F.col(f"row.`{text}`"), seed)

@@ -56,3 +56,13 @@ def test_sample_moves_towards_equal_sources(spark):
     assert 0.35 < drawn.count("small") / len(drawn) < 0.65
     assert all(0 <= r.probability <= 1 for r in found)
     assert not any(r.sampled for r in found if r.row.doc_id > 3000)
+
+
+def test_tiny_cell_does_not_shrink_the_sample(spark):
+    cells = [(s, lang, t, 1_000_000 + 90_000 * i) for i, (s, lang, t) in enumerate(itertools.product("ab", ("en", "fr"), "01"))]
+    found = mixing.rake(_frame(spark, [*cells, ("a", "odd", "0", 50)]), share=0.3).collect()
+    total = sum(r.tokens for r in found)
+    chance = {r.lang: r.weight * 0.3 * total / r.tokens for r in found}
+    assert sum(r.weight for r in found) == pytest.approx(1, rel=0.01)
+    assert chance["odd"] == pytest.approx(1, rel=0.01)
+    assert 0.2 < min(chance.values()) and max(r.weight * 0.3 * total / r.tokens for r in found) < 1.001
