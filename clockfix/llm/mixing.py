@@ -3,11 +3,12 @@
 Token counts by source, language and topic are raked until their three marginals meet the targets.
 The sample has a stated share of all tokens. Each document is drawn with its cell's chance, so that
 the expected tokens stand in the target proportions; a cell too small for its part is taken whole,
-and the other cells make up for it.
+and the other cells make up for it. Topics come from a k-means over all documents.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -19,9 +20,8 @@ from clockfix.llm.hashes import SPACES, words
 from clockfix.llm.shared import appended, row_slices, saved, utf8
 
 TOPICS = 8
-# Rows that the topic model is fitted on at most, about.
-SAMPLE_ROWS = 1500
 BUCKETS = 1024
+MOST_ROUNDS = 15
 # Tokens of the sample as a share of the tokens that have targets.
 SHARE = 0.2
 # Default targets are the marginals of the present cells, each to this power: below 1 small groups
@@ -34,55 +34,118 @@ MOST_SWEEPS = 30
 SWEEPS_AT_ONCE = 5
 DIMENSIONS = ("source", "lang", "topic")
 _ROWS_AT_ONCE = 2000
+_ENTRY = np.dtype([("bucket", "<u2"), ("count", "<u4")])
+# Sums of directions are added up as whole numbers of this size, so that their order does not matter.
+_UNIT = 1 << 24
 
 
-def _word_counts(column: pa.Array):
-    """(tokens, hashed word counts) for slices of a text column."""
+def _word_counts(column: pa.Array) -> list[pa.Array]:
+    """Tokens of each text, and how often each hashed word occurs in it (packed entries)."""
     data, ends = utf8(column)
+    tokens, sizes, packed = [np.empty(0, np.int64)], [np.zeros(1, np.int64)], [np.empty(0, _ENTRY)]
     for first, last in row_slices(ends):
         for at in range(first, last, _ROWS_AT_ONCE):
             to = min(at + _ROWS_AT_ONCE, last)
             hashes, _, _, bounds = words(data[ends[at]:ends[to]], ends[at:to + 1] - ends[at], SPACES, lower=True)
             row = np.repeat(np.arange(to - at), np.diff(bounds))
-            cells = row * BUCKETS + (hashes >> np.uint64(54)).astype(np.int64)
-            yield np.diff(bounds), np.bincount(cells, minlength=(to - at) * BUCKETS).reshape(-1, BUCKETS)
-
-
-def _directions(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
-    vectors = np.log1p(counts) * rarity
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-
-
-def _packed(column: pa.Array) -> list[pa.Array]:
-    return [pa.array([line.astype("<u4").tobytes() for _, counts in _word_counts(column) for line in counts], pa.binary())]
-
-
-def fit_topics(docs: DataFrame, text: str = "text", topics: int = TOPICS, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Word weights and centres of a spherical k-means over a bounded sample of rows."""
-    rows = docs.select(F.col(text).cast("string").alias("text"))
-    share = SAMPLE_ROWS / max(1, rows.count())
-    drawn = rows.filter(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30) < share)
-    sample = sorted(bytes(r.counts) for r in appended(drawn, "counts binary", _packed, "text").select("found.counts").collect())
-    counts = np.array([np.frombuffer(x, "<u4") for x in sample]).reshape(-1, BUCKETS)
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0)))
-    vectors = _directions(counts, rarity)
-    if not len(vectors):
-        return rarity, np.zeros((1, BUCKETS))
-    centres = vectors[np.random.default_rng(seed).choice(len(vectors), min(topics, len(vectors)), replace=False)]
-    for _ in range(15):
-        nearest = (vectors @ centres.T).argmax(axis=1)
-        sums = np.stack([vectors[nearest == k].sum(axis=0) for k in range(len(centres))])
+            counts = np.bincount(row * BUCKETS + (hashes >> np.uint64(54)).astype(np.int64), minlength=(to - at) * BUCKETS)
+            used = np.flatnonzero(counts)
+            entries = np.empty(len(used), _ENTRY)
+            entries["bucket"], entries["count"] = used % BUCKETS, counts[used]
+            tokens.append(np.diff(bounds))
+            sizes.append(np.bincount(used // BUCKETS, minlength=to - at))
+            packed.append(entries)
+    offsets = np.cumsum(np.concatenate(sizes)) * _ENTRY.itemsize
+    found = pa.Array.from_buffers(pa.large_binary(), len(column), [
+        None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.concatenate(packed).tobytes())])
+    return [pa.array(np.concatenate(tokens), pa.int64()), found.cast(pa.binary())]
+
+
+def _entries(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """(rows, row, bucket, count) for slices of a column of packed entries."""
+    column = column.cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    for first, last in row_slices(ends):
+        size = int(ends[last] - ends[first])
+        entries = np.frombuffer(column.buffers()[2], _ENTRY, size // _ENTRY.itemsize, int(ends[first])) if size else np.empty(0, _ENTRY)
+        row = np.repeat(np.arange(last - first), np.diff(ends[first:last + 1]) // _ENTRY.itemsize)
+        yield last - first, row, entries["bucket"].astype(np.int64), entries["count"]
+
+
+def _directions(rarity: np.ndarray, rows: int, row: np.ndarray, bucket: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The part of each entry in its row's unit vector."""
+    value = np.log1p(count) * rarity[bucket]
+    return value / np.maximum(np.sqrt(np.bincount(row, value * value, rows)), 1e-9)[row]
+
+
+def _nearest(model: tuple[np.ndarray, np.ndarray], column: pa.Array) -> pa.Array:
+    topics = [np.empty(0, np.int32)]
+    for rows, row, bucket, count in _entries(column):
+        value = _directions(model[0], rows, row, bucket, count)
+        topics.append(np.stack([np.bincount(row, value * c[bucket], rows) for c in model[1]]).argmax(axis=0).astype(np.int32))
+    return pa.array(np.concatenate(topics), pa.int32())
+
+
+def _table(sums: np.ndarray) -> pa.RecordBatch:
+    cell = np.flatnonzero(sums)
+    return pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32)), pa.array(sums.ravel()[cell])], names=["cell", "total"])
+
+
+def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many rows each bucket occurs."""
+    total = np.zeros(BUCKETS, np.int64)
+    for batch in batches:
+        for _, _, bucket, _ in _entries(batch["words"]):
+            total += np.bincount(bucket, minlength=BUCKETS)
+    yield _table(total)
+
+
+def _sums(model: tuple[np.ndarray, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of the directions nearest to each centre."""
+    total = np.zeros(len(model[1]) * BUCKETS, np.int64)
+    for batch in batches:
+        at, topic = 0, _nearest(model, batch["words"]).to_numpy().astype(np.int64)
+        for rows, row, bucket, count in _entries(batch["words"]):
+            value = np.rint(_directions(model[0], rows, row, bucket, count) * _UNIT)
+            # Whole numbers below 2^53 are exact in the doubles that bincount adds.
+            total += np.bincount(topic[at:at + rows][row] * BUCKETS + bucket, value, len(total)).astype(np.int64)
+            at += rows
+    yield _table(total)
+
+
+def _added(counted: DataFrame, compute, size: int) -> np.ndarray:
+    """``size`` sums over all rows; each partition sends only its own."""
+    found = counted.select("words").mapInArrow(compute, "cell int, total long").groupBy("cell").agg(F.sum("total").alias("total")).collect()
+    total = np.zeros(size)
+    for r in found:
+        total[r.cell] = r.total
+    return total
+
+
+def fit_topics(counted: DataFrame, topics: int = TOPICS, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Word weights and centres of a spherical k-means over all rows of ``counted`` (n_tokens, words)."""
+    counted = counted.filter("n_tokens > 0")
+    rarity = np.log((1 + counted.count()) / (1 + _added(counted, _spread, BUCKETS)))
+    # The first centres are different texts, however often each occurs.
+    place = F.xxhash64("words", F.lit(seed))
+    first = [r.place for r in counted.groupBy(F.pmod(place, F.lit(topics))).agg(F.min(place).alias("place")).collect()]
+    starts = counted.filter(place.isin(first)).groupBy(place.alias("place")).agg(F.first("words").alias("words")).orderBy("place").collect()
+    centres = np.zeros((max(1, len(starts)), BUCKETS))
+    for centre, r in zip(centres, starts):
+        for part in _entries(pa.array([bytes(r.words)], pa.binary())):
+            centre[part[2]] = _directions(rarity, *part)
+    for _ in range(MOST_ROUNDS if len(starts) > 1 else 0):
+        sums = _added(counted, partial(_sums, (rarity, centres)), centres.size).reshape(centres.shape)
         sizes = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(sizes > 0, sums / np.maximum(sizes, 1e-9), centres)
+        before, centres = centres, np.where(sizes > 0, sums / np.maximum(sizes, 1e-9), centres)
+        if np.array_equal(before, centres):
+            break
     return rarity, centres
 
 
 def _features(model: tuple[np.ndarray, np.ndarray], column: pa.Array) -> list[pa.Array]:
-    tokens, topics = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for n, counts in _word_counts(column):
-        tokens.append(n)
-        topics.append((_directions(counts, model[0]) @ model[1].T).argmax(axis=1))
-    return [pa.array(np.concatenate(tokens), pa.int64()), pa.array(np.concatenate(topics).astype(np.int32), pa.int32())]
+    tokens, packed = _word_counts(column)
+    return [tokens, _nearest(model, packed)]
 
 
 def _factor(wanted: Column, *by: str) -> Column:
@@ -151,15 +214,18 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, pow
     sample has about ``share`` of the tokens that have targets. A NULL source or language counts
     as an empty one. Texts without words have no tokens to weigh and are not sampled.
     """
-    model = fit_topics(docs, text)
-    found = appended(docs, "n_tokens long, topic int", partial(_features, model), text)
-    found = found.select("row", F.coalesce(F.col(f"row.`{source}`").cast("string"), F.lit("")).alias("source"),
-                         F.coalesce(F.col(f"row.`{language}`").cast("string"), F.lit("")).alias("lang"),
-                         F.col("found.topic").cast("string").alias("topic"), "found.n_tokens")
-    cells = found.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens"))
+    group = [F.coalesce(F.col(f"row.`{column}`").cast("string"), F.lit("")).alias(name) for column, name in ((source, "source"), (language, "lang"))]
+    # Only these columns are saved; the rows are read again at the end.
+    some = docs.select(*[F.col(f"`{c}`") for c in dict.fromkeys((source, language, text))])
+    counted = saved(appended(some, "n_tokens long, words binary", _word_counts, text).select(*group, "found.*"), "mix-words")
+    model = fit_topics(counted, seed=seed)
+    known = appended(counted, "topic int", lambda column: [_nearest(model, column)], "words")
+    cells = known.groupBy("row.source", "row.lang", F.col("found.topic").cast("string").alias("topic")).agg(F.sum("row.n_tokens").alias("tokens"))
     cells = saved(rake(cells, targets, power, share), "mix-chances")
     total = cells.filter("weight > 0").agg(F.sum("tokens")).first()[0] or 0
     chances = cells.select(*DIMENSIONS, F.least(F.lit(1.0), F.col("weight") * share * total / F.col("tokens")).alias("probability"))
+    found = appended(docs, "n_tokens long, topic int", partial(_features, model), text)
+    found = found.select("row", *group, F.col("found.topic").cast("string").alias("topic"), "found.n_tokens")
     joined = found.join(chances, list(DIMENSIONS), "left")
     probability = F.when(F.col("n_tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
     place = _place(F.col(f"row.`{key}`"), F.col(f"row.`{text}`"), seed)

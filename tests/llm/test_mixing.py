@@ -66,3 +66,18 @@ def test_tiny_cell_does_not_shrink_the_sample(spark):
     assert sum(r.weight for r in found) == pytest.approx(1, rel=0.01)
     assert chance["odd"] == pytest.approx(1, rel=0.01)
     assert 0.2 < min(chance.values()) and max(r.weight * 0.3 * total / r.tokens for r in found) < 1.001
+
+
+def test_topics_are_fitted_on_all_rows(spark):
+    names = [[f"{kind}{i}" for i in range(40)] for kind in ("sea", "law", "sun")]
+    rng = np.random.default_rng(4)
+    texts = [" ".join(rng.choice(names[i % 2], 30)) for i in range(2000)] + [" ".join(rng.choice(names[2], 30)) for _ in range(3)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    counted = mixing.appended(docs, "n_tokens long, words binary", mixing._word_counts, "text").select("found.*")
+    rarity, _ = mixing.fit_topics(counted)
+    there = np.zeros(mixing.BUCKETS)
+    for r in counted.collect():
+        there[np.frombuffer(bytes(r.words), mixing._ENTRY)["bucket"]] += 1
+    assert np.allclose(rarity, np.log((1 + len(texts)) / (1 + there)))
+    again = mixing.fit_topics(counted.repartition(7))
+    assert np.array_equal(again[1], mixing.fit_topics(counted)[1])
