@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clockfix.llm import spans
+from clockfix.llm.shared import saved
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
+# Assigned values that end in at least 20 characters of a token.
+LONG_ASSIGN = ASSIGN + r"(?<=[A-Za-z0-9+/_.=-]{20})"
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 
-# Documents that training reads at most, about.
+# Documents with a known secret, and documents for ordinary words, that training uses at most, about.
 SAMPLE_ROWS = 20_000
 # Least log-likelihood ratio of a reported token: e^12 times likelier random than ordinary.
 LEAST_RATIO = 12.0
@@ -35,16 +38,23 @@ def known_formats(text: Column) -> Column:
                                  spans.spans(spans.matches(text, HEX), 2)))
 
 
+def _drawn(rows: DataFrame, column: str) -> DataFrame:
+    """About ``SAMPLE_ROWS`` of the rows, or all if there are fewer."""
+    place = F.pmod(F.xxhash64(column), F.lit(1 << 30)) / float(1 << 30)
+    return rows.filter(place < SAMPLE_ROWS / max(1, rows.count()))
+
+
 def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(value, random): known secrets, and the words around them, of a bounded sample of documents."""
+    """(value, random): known secrets and ordinary words, each from a bounded sample of its own.
+
+    Secrets are drawn from the documents that hold one, so that they are found however rare they are.
+    """
     rows = docs.select(F.col(text).cast("string").alias("text"))
-    share = SAMPLE_ROWS / max(1, rows.count())
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    some = rows.filter(place < share)
     secret = F.concat(F.regexp_extract_all("text", F.lit(ACCESS), F.lit(0)), F.regexp_extract_all("text", F.lit(HEX), F.lit(0)),
-                      F.regexp_extract_all("text", F.lit(ASSIGN + r"(?<=[A-Za-z0-9+/_.=-]{20})"), F.lit(2)))
-    found = some.select(F.explode(secret).alias("value"), F.lit(True).alias("random"))
-    ordinary = some.select(F.explode(F.split("text", r"\s+")).alias("value"), F.lit(False).alias("random"))
+                      F.regexp_extract_all("text", F.lit(LONG_ASSIGN), F.lit(2)))
+    holders = saved(rows.filter(F.col("text").rlike(f"{ACCESS}|{HEX}|{LONG_ASSIGN}")).select(secret.alias("values")).distinct(), "known-secrets")
+    found = _drawn(holders, "values").select(F.explode("values").alias("value"), F.lit(True).alias("random"))
+    ordinary = _drawn(rows, "text").select(F.explode(F.split("text", r"\s+")).alias("value"), F.lit(False).alias("random"))
     return found.unionAll(ordinary.filter(~F.col("value").rlike(f"{ACCESS}|{HEX}|[0-9]")))
 
 
