@@ -1,8 +1,9 @@
 """Main text of web pages by the distribution of text over lines.
 
-A page is cut into lines at block elements and its markup is stripped. The text lengths within a
-sliding window of lines surge where the article begins and dive where it ends. Text in menus,
-headers, footers, adverts, forms, comments and links outside paragraphs counts as no length.
+A page is cut into lines at block elements and its markup is stripped. The text length of the lines
+surges where the article begins and dives for good where it ends; all lines between are kept. Text in
+menus, headers, footers, adverts, forms and comments is left out. Links count as text within an
+article element; on pages without one they count as no length, as menus consist of them.
 """
 
 from __future__ import annotations
@@ -15,10 +16,6 @@ from pyspark.sql import DataFrame
 
 from clockfix.llm.shared import appended
 
-WINDOW = 3
-# A run of text is kept if it has at least this share of the longest run's length.
-LEAST_SHARE = 0.3
-
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|math|title|select|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -66,7 +63,8 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
         nonlocal linked
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
-            out.append((text, max(0, len(text) - linked), bool(open_) and open_[-1][2]))
+            body = bool(open_) and open_[-1][2]
+            out.append((text, len(text) if body else max(0, len(text) - linked), body))
         parts.clear()
         linked = 0
 
@@ -104,24 +102,10 @@ def _lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """The lines of the article, joined by line feeds; empty for NULL and for pages without text."""
     lines = _lines(page or "")
-    bodies = any(body and length for _, length, body in lines)
-    lengths = [length if body or not bodies else 0 for _, length, body in lines]
-    runs: list[list[int]] = []  # first line, line after the last, total length
-    for i in range(len(lines)):
-        if sum(lengths[max(0, i - WINDOW + 1):i + 1]) == 0:
-            continue
-        if runs and runs[-1][1] == i:
-            runs[-1][1:] = [i + 1, runs[-1][2] + lengths[i]]
-        else:
-            runs.append([i, i + 1, lengths[i]])
-    most = max((r[2] for r in runs), default=0)
-    kept = []
-    for first, last, total in runs:
-        if bodies or total >= LEAST_SHARE * most:
-            while last > first and not lengths[last - 1]:
-                last -= 1
-            kept += [text for (text, _, body) in lines[first:last] if body or not bodies]
-    return "\n".join(kept)
+    if any(body for _, _, body in lines):
+        return "\n".join(text for text, _, body in lines if body)
+    long = [i for i, (_, length, _) in enumerate(lines) if length]
+    return "\n".join(text for text, _, _ in lines[long[0]:long[-1] + 1]) if long else ""
 
 
 def _extract(column: pa.Array) -> list[pa.Array]:
