@@ -4,10 +4,8 @@ A coarse k-means splits unit vectors into inverted lists; what is left of each v
 subspaces. A query looks up its distance to each code of a list in small tables, and only vectors
 that may lie within reach are compared exactly. The table distance may err by no more than the
 coding error, which is known for each vector, so this cut loses no link. A list is probed if the
-query is near enough to its border: two linked vectors differ in some direction, and only the part
-of it that points across the border matters. For a random direction in d dimensions that part has a
-standard deviation of the distance over sqrt(d); the default of three deviations found every link
-on sampled vectors, and an infinite number gives the bound that no link can escape.
+query is near enough to its border for a linked vector to lie beyond it, in whatever direction the
+two differ, so this cut loses no link either.
 """
 
 from __future__ import annotations
@@ -41,12 +39,6 @@ class Index:
     centres: np.ndarray
     codes: list[np.ndarray]
     cosine: float
-    deviations: float
-
-    @property
-    def margin(self) -> float:
-        """How far beyond a list's border a query still probes it."""
-        return self.reach * min(1.0, self.deviations / self.centres.shape[1] ** 0.5)
 
     @property
     def reach(self) -> float:
@@ -75,7 +67,7 @@ def _unit(column: pa.Array) -> np.ndarray:
     return flat / np.linalg.norm(flat, axis=1, keepdims=True)
 
 
-def fit(points: DataFrame, cosine: float, deviations: float, seed: int = 1) -> Index | None:
+def fit(points: DataFrame, cosine: float, seed: int = 1) -> Index | None:
     """Fits lists and codes on a bounded sample of ``points`` (name, vector)."""
     size = points.count()
     drawn = points.filter(F.pmod(F.xxhash64("name", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30) < SAMPLE_ROWS / max(1, size))
@@ -90,7 +82,7 @@ def fit(points: DataFrame, cosine: float, deviations: float, seed: int = 1) -> I
     centres = _means(vectors, max(1, min(MOST_LISTS, size // VECTORS_PER_LIST, len(vectors) // 8)), rng)
     rest = vectors - centres[_squares(vectors, centres).argmin(axis=1)]
     return Index(centres, [_means(part, CODES, rng) for part in np.array_split(rest, min(SUBSPACES, rest.shape[1]), axis=1)],
-                 cosine, deviations)
+                 cosine)
 
 
 def _probes(index: Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +96,7 @@ def _probes(index: Index, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
             some = batch.slice(at, 2048)
             far = _squares(_unit(some["vector"]), index.centres)
             own = far.argmin(axis=1)
-            near = far - far[np.arange(len(own)), own][:, None] <= 2 * index.margin * gaps[own] + 1e-9
+            near = far - far[np.arange(len(own)), own][:, None] <= 2 * index.reach * gaps[own] + 1e-9
             row, visited = np.nonzero(near & (np.arange(len(index.centres)) >= own[:, None]))
             member = np.r_[np.ones(len(own), bool), np.zeros(len(row), bool)]
             rows = np.r_[np.arange(len(own)), row]
@@ -147,14 +139,13 @@ def _compare(index: Index, cell: pa.Table) -> pa.Table:
     return pa.table({"name": name[linked], "links": links[linked], "root": name[root[linked]]})
 
 
-def near_duplicates(rows: DataFrame, cosine: float = 0.95, vector: str = "embedding", key: str = "vec_id",
-                    deviations: float = 3.0) -> DataFrame:
+def near_duplicates(rows: DataFrame, cosine: float = 0.95, vector: str = "embedding", key: str = "vec_id") -> DataFrame:
     """Links vectors whose cosine is at least ``cosine``, in double precision.
 
     Returns one row (id, n_links, component) per input row: the number of other rows linked directly,
     and the smallest id reached through links, its own included. Vectors that are NULL, zero, or hold
     a NULL, NaN or infinite component link with nothing, and neither do rows without an id. Shorter
-    vectors are read as if they ended in zeros. ``deviations`` sets how many lists are probed.
+    vectors are read as if they ended in zeros.
     """
     column = F.col(vector).cast("array<double>")
     sound = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(column, lambda x: x != 0)
@@ -165,7 +156,7 @@ def near_duplicates(rows: DataFrame, cosine: float = 0.95, vector: str = "embedd
     padded = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector")))
     points = saved(usable.groupBy(name.alias("name")).agg(
         F.first(padded).alias("vector"), F.count("*").alias("copies"), F.min("id").alias("least")), "vectors")
-    index = fit(points, cosine, deviations)
+    index = fit(points, cosine)
     if index is None:
         return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
     visits = saved(points.select("name", "copies", "vector").mapInArrow(

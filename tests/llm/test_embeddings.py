@@ -27,13 +27,25 @@ def test_links_equal_all_pairs(spark, monkeypatch):
         if np.array_equal(after, smallest):
             break
         smallest = after
-    found = embeddings.near_duplicates(spark.createDataFrame(rows, SCHEMA), deviations=float("inf")).collect()
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
     wanted = {2 * i: (int(near[i].sum()) - 1, 2 * int(smallest[i])) for i in range(len(unit))}
     wanted |= {5000 + i: (0, 5000 + i) for i in range(len(odd))} | {None: (0, None)}
     assert len(found) == len(rows)
     assert {r.id: (r.n_links, r.component) for r in found} == wanted
 
 
+def test_links_along_main_directions_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "VECTORS_PER_LIST", 40)
+    rng = np.random.default_rng(3)
+    spread = np.arange(1, 65) ** -1.5
+    vectors = np.repeat(rng.normal(size=(500, 64)) * spread, 3, axis=0) + rng.normal(size=(1500, 64)) * spread * 0.2
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.id: r.n_links for r in found} == dict(enumerate(near.tolist()))
+
+
 def test_default_probes_find_nearly_all_links(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "VECTORS_PER_LIST", 20)
     rng = np.random.default_rng(9)
