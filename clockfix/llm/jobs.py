@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clockfix.llm import (
+    alignment,
     decontaminate,
     embeddings,
     language,
+    manifest,
     mixing,
     passages,
     personal,
     secrets,
+    sharding,
     simhash,
     spans,
     substrings,
     webpages,
 )
+from clockfix.session import work_folder
 from clockfix.sources.tables import read_table
 
 
@@ -96,3 +102,35 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its chance in a sample of the target mixture, and whether it was drawn."""
     found = mixing.mix(read_table(spark, folder, "documents"))
     return found.select("row.doc_id", "row.source", "row.lang", "topic", "n_tokens", "probability", "sampled")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its place in eight written shards that all have the corpus's mixture of sources."""
+    found = sharding.write_shards(read_table(spark, folder, "documents"), work_folder(spark, "shards"), shards=8)
+    text = F.coalesce("row.text", F.lit(""))
+    return found.select("row.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+                        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its proof in the table's manifest, tried on a copy in which a seventh is tampered with."""
+    docs = read_table(spark, folder, "documents")
+    original = manifest.leaf("doc_id", "source", "lang", "n_chars", "text")
+    changed = manifest.leaf("doc_id", "source", "lang", F.col("n_chars") + 1, "text")
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", original.alias("leaf"), F.when(tampered, changed).alias("changed"))
+    found = manifest.prove(leaves, group="lang", order="doc_id")
+    folded = manifest.fold(F.coalesce("row.changed", "row.leaf"), F.col("proof"))
+    return found.select("row.doc_id", "row.leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
+                        folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its tokens in two vocabularies and how common their links are in the corpus."""
+    vocabularies = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+
+    def digest(groups):
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    found = alignment.align(read_table(spark, folder, "documents"), *vocabularies, kept=digest)
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"))
