@@ -28,5 +28,7 @@ def ranked(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
     before = F.sum("_rows").over(whole.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1))
     parts = parts.select("_group", "_task", (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"),
                          F.sum("_rows").over(whole).alias("size"))
+    # Saved, so that Spark knows its size before it plans the join: a small one then moves no row of the other side.
+    parts = saved(parts, "rank-parts")
     found = numbered.join(parts, F.col(group).eqNullSafe(F.col("_group")) & (task == F.col("_task")))
     return found.select(*[F.col(f"`{c}`") for c in rows.columns], (F.col("_at") + F.col("_shift")).alias("place"), "size")

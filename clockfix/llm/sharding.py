@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clockfix.llm.ranks import ranked
+from clockfix.llm.shared import saved
 
 SEED = 20260110
 # Rows that one window sorts. Fractions are spread evenly, so every window has about as many.
@@ -32,7 +33,8 @@ def _starts(rows: DataFrame) -> DataFrame:
     golden ratio spread sources of like size evenly.
     """
     sources = rows.select(F.col("source").alias("name"), F.col("size").alias("rows")).distinct().withColumn("all", F.lit(0))
-    return ranked(sources, "all", ["rows", "name"]).select("name", (F.col("place") * _GOLDEN % 1).alias("start"))
+    starts = ranked(sources, "all", ["rows", "name"]).select("name", (F.col("place") * _GOLDEN % 1).alias("start"))
+    return saved(starts, "source-starts")
 
 
 def interleave(docs: DataFrame, shards: int = 8, source: str = "source", seed: int = SEED) -> DataFrame:
@@ -56,7 +58,7 @@ def interleave(docs: DataFrame, shards: int = 8, source: str = "source", seed: i
     rows = rows.withColumn("stretch", F.least(F.floor(F.col("fraction") * stretches), F.lit(stretches - 1)))
     before = Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)
     counts = rows.groupBy(F.col("stretch").alias("of")).agg(F.count("*").alias("rows"))
-    counts = counts.select("of", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"))
+    counts = saved(counts.select("of", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before")), "stretches")
     within = F.row_number().over(Window.partitionBy("stretch").orderBy("fraction", "source", "place")) - 1
     placed = rows.join(counts, F.col("stretch") == F.col("of")).repartitionByRange("stretch")
     placed = placed.select("row", (F.col("before") + within).alias("at"))
