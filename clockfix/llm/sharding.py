@@ -72,6 +72,6 @@ def write_shards(docs: DataFrame, path: str, shards: int = 8, source: str = "sou
     Every file holds a run of slots in order, so that a reader streams a shard file by file.
     """
     found = interleave(docs, shards, source, seed)
-    found.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    found.sortWithinPartitions("shard", "slot").write.partitionBy("shard").option("compression", "zstd").parquet(path)
     schema = found.select("row", "slot", "shard").schema
     return docs.sparkSession.read.schema(schema).parquet(path)
