@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clockfix.sources.tables import LIVE_SCHEMA
@@ -20,18 +20,23 @@ def row_hash(df: DataFrame) -> "F.Column":
     return F.xxhash64(*parts) if parts else F.lit(0).cast("bigint")
 
 
+def fingerprint_columns(df: DataFrame) -> list[Column]:
+    """The aggregates of :func:`table_fingerprint`, for use while ``df`` is being written."""
+    two_64 = F.lit(str(_TWO_64)).cast("decimal(38,0)")
+    two_63 = F.lit(str(_TWO_63)).cast("decimal(38,0)")
+    total = F.coalesce(F.sum(row_hash(df).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)"))
+    folded = F.pmod(total, two_64)
+    signed = F.when(folded >= two_63, folded - two_64).otherwise(folded)
+    return [F.count(F.lit(1)).alias("row_count"), signed.cast("bigint").alias("row_hash")]
+
+
 def table_fingerprint(df: DataFrame) -> DataFrame:
     """Row count and an order-independent 64-bit fingerprint (0 for an empty table).
 
     Per-row hashes are added as exact decimals and folded to a signed 64-bit value, so repeated
     rows count (unlike XOR) and the result depends on neither row order nor partitioning.
     """
-    two_64 = F.lit(str(_TWO_64)).cast("decimal(38,0)")
-    two_63 = F.lit(str(_TWO_63)).cast("decimal(38,0)")
-    total = F.coalesce(F.sum(row_hash(df).cast("decimal(38,0)")), F.lit(0).cast("decimal(38,0)"))
-    folded = F.pmod(total, two_64)
-    signed = F.when(folded >= two_63, folded - two_64).otherwise(folded)
-    return df.agg(F.count(F.lit(1)).alias("row_count"), signed.cast("bigint").alias("row_hash"))
+    return df.agg(*fingerprint_columns(df))
 
 
 def validate_candidate(candidate: DataFrame, current: DataFrame | None = None) -> DataFrame:

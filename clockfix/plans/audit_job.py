@@ -12,6 +12,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clockfix.operators import audit, collection
 from clockfix.session import folder_exists, reveal
@@ -71,6 +72,15 @@ def audit_release(spark: SparkSession, release_path: str, log: DataFrame, folder
     return spark.read.parquet(f"{run}/summary")
 
 
+def latest_run(spark: SparkSession, folder: str) -> str | None:
+    """The folder of the newest finished run of the audit in ``folder``; its summary is written last."""
+    if not folder_exists(spark, f"{folder}/runs"):
+        return None
+    summaries = spark.read.option("recursiveFileLookup", "true").format("binaryFile").load(f"{folder}/runs")
+    finished = summaries.select(F.regexp_extract("path", r"^(.*/runs/[^/]+)/summary/", 1).alias("run")).filter("run <> ''")
+    return finished.agg(F.max("run")).first()[0]
+
+
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
     """The headers that the audit in ``folder`` reused or fetched so far."""
     schema = SGML_LOG_SCHEMA

@@ -7,17 +7,20 @@ releases) write into a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clockfix.operators import audit, checks, collection, extract, live_files, pairs, release, reviews, scoring
 from clockfix.operators.pairs import clock_groups as _clock_groups
 from clockfix.operators.seed import write_seed_release
-from clockfix.plans import audit_job, collection_job, extract_job, reconcile_job, release_job, update_job
+from clockfix.plans import audit_job, collection_job, extract_job, reconcile_job, release_job, staging_job, update_job
 from clockfix.plans.reconcile import Reconciliation
-from clockfix.session import work_folder
+from clockfix.session import checkpoint_root, work_folder
 from clockfix.sources import tables
-from clockfix.sources.lineage import identity_digest, lineage_of
+from clockfix.sources.files import file_digest
+from clockfix.sources.lineage import identity_digest, lineage_of, record_files
 from clockfix.streaming import compaction
 
 
@@ -380,10 +383,18 @@ def fallback_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------------------- releases
+def _inputs(folder: str, *roles: str) -> dict[str, list[str]]:
+    names = {"raw": "filings", "previous": "prior_release", "previous_raw": "old_filings", "live": "live_obs", "sgml": "sgml_obs"}
+    return {role: [tables.table_path(folder, names[role])] for role in roles}
+
+
+def _ledger(spark: SparkSession, folder: str) -> str:
+    """The ledger of the folder's input files, shared by the jobs of one application."""
+    return f"{checkpoint_root(spark)}/inputs-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def check_inputs(spark: SparkSession, folder: str) -> DataFrame:
-    roles = {"raw": ["filings"], "previous": ["prior_release"], "live": ["live_obs"], "sgml": ["sgml_obs"]}
-    inputs = {role: [tables.table_path(folder, n) for n in names] for role, names in roles.items()}
-    return release_job.check_inputs(spark, inputs, f"{_work(spark, 'lineage')}/lineage")
+    return release_job.check_inputs(spark, _inputs(folder, "raw", "previous", "live", "sgml"), _ledger(spark, folder))
 
 
 def validate_candidate(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,12 +409,20 @@ def release_population(spark: SparkSession, folder: str) -> DataFrame:
     return release.release_population(_read(spark, folder, "prior_release"))
 
 
+def _companion(spark: SparkSession, folder: str, role: str, merged: DataFrame) -> DataFrame:
+    """Merged evidence, written compressed once its inputs are found as the correction saw them."""
+    release_job.check_inputs(spark, _inputs(folder, role), _ledger(spark, folder), new_files=False)
+    path = _work(spark, f"{role}-evidence")
+    merged.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)
+
+
 def merge_header_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    return release.merge_header_evidence([_read(spark, folder, "sgml_obs")])
+    return _companion(spark, folder, "sgml", release.merge_header_evidence([_read(spark, folder, "sgml_obs")]))
 
 
 def merge_live_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    return release.merge_live_evidence([_read(spark, folder, "live_obs")])
+    return _companion(spark, folder, "live", release.merge_live_evidence([_read(spark, folder, "live_obs")]))
 
 
 def export_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,14 +437,34 @@ def load_verified_tables(spark: SparkSession, folder: str) -> DataFrame:
     return loaded["prior_release"]
 
 
+def _release(spark: SparkSession, folder: str, companions: bool) -> staging_job.Release:
+    """The folder's release with its evidence and a finished audit of its own."""
+    path, archive = tables.table_path(folder, "prior_release"), tables.table_path(folder, "archive_members")
+    audit_folder = _work(spark, "release-audit")
+    audit_job.audit_release(spark, path, _read(spark, folder, "sgml_obs"), audit_folder)
+    extracted = {}
+    if companions:
+        snapshot = _work(spark, "snapshot")
+        extract_job.extract_snapshot(spark, _read(spark, folder, "archive_members"), snapshot)
+        extracted = extract_job.read_snapshot(spark, snapshot)
+    newest = _read(spark, folder, "prior_release").agg(F.max("filingDate").cast("string")).first()[0]
+    return staging_job.Release(
+        path=path, ledger=_ledger(spark, folder), audit=audit_folder, version=f"v{newest}", snapshot_date=newest,
+        live=_inputs(folder, "live")["live"], sgml=_inputs(folder, "sgml")["sgml"],
+        source={"archive": archive, "sha256": file_digest(spark, archive)},
+        companions={name: extracted[name] for name in staging_job.COMPANIONS if companions})
+
+
+def release_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every table of a staged release: evidence, audit and companions, with counts, sizes and digests."""
+    return staging_job.stage_release(spark, _release(spark, folder, companions=True), f"{_work(spark, 'staging')}/release")
+
+
 def verify_assets(spark: SparkSession, folder: str) -> DataFrame:
-    """Files of an exported release checked against a manifest taken when they were written."""
+    """The files of an exported release against the manifest that was saved with them."""
     out = _work(spark, "assets")
-    release_job.export_tables(spark, {"prior_release": _read(spark, folder, "prior_release")}, out)
-    files = spark.read.format("binaryFile").load(f"{out}/prior_release")
-    manifest = files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name"), F.lit(False).alias("optional"),
-                            F.col("length").alias("size_bytes"), F.sha2("content", 256).alias("sha256"))
-    return release_job.verify_assets(spark, f"{out}/prior_release", manifest)
+    release_job.export_tables(spark, {n: _read(spark, folder, n) for n in ("prior_release", "live_obs")}, out)
+    return release_job.verify_assets(spark, out, release_job.read_manifest(spark, out))
 
 
 def publish_release(spark: SparkSession, folder: str) -> DataFrame:
@@ -433,11 +472,7 @@ def publish_release(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_release(spark: SparkSession, folder: str) -> DataFrame:
-    run = _work(spark, "prepare")
-    return release_job.prepare_release(
-        spark, tables.table_path(folder, "prior_release"), [tables.table_path(folder, "live_obs")],
-        [tables.table_path(folder, "sgml_obs")], f"{run}/audit", f"{run}/releases", f"{run}/lineage",
-        n=audit_job.DEFAULT_SIZE, seed=audit_job.DEFAULT_SEED)
+    return staging_job.prepare_release(spark, _release(spark, folder, companions=False), _work(spark, "releases"))
 
 
 def verify_release_against_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -459,10 +494,10 @@ def release_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_release(spark: SparkSession, folder: str) -> DataFrame:
     """The whole correction written with its diagnostics; returns the written release."""
-    roles = {"raw": ["filings"], "previous": ["prior_release"], "live": ["live_obs"], "sgml": ["sgml_obs"],
-             "previous_raw": ["old_filings"]}
-    inputs = lineage_of(spark, {role: [tables.table_path(folder, n) for n in names] for role, names in roles.items()})
-    return reconcile_job.reconcile(spark, reconciliation(spark, folder), _work(spark, "release"), inputs=inputs)
+    inputs = lineage_of(spark, _inputs(folder, "raw", "previous", "live", "sgml", "previous_raw"))
+    corrected = reconcile_job.reconcile(spark, reconciliation(spark, folder), _work(spark, "release"), inputs=inputs)
+    record_files(inputs, _ledger(spark, folder))
+    return corrected
 
 
 def update_release(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ content is read; the result has one row per file and is small enough to compare
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import json
 
@@ -45,9 +46,25 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
         raise
 
 
-def changed_files(recorded: DataFrame, current: DataFrame) -> DataFrame:
-    """Recorded files whose size or modification time differs now (or that are gone)."""
-    now = current.select("path", F.col("size_bytes").alias("now_size"), F.col("mtime_ns").alias("now_mtime"))
-    joined = recorded.join(now, "path", "left")
-    return joined.where(F.col("now_size").isNull() | (F.col("now_size") != F.col("size_bytes"))
-                        | (F.col("now_mtime") != F.col("mtime_ns")))
+def record_files(lineage: DataFrame, ledger: str) -> None:
+    """Append the files of one run to the ledger, a folder of such records that never shrinks."""
+    taken = dt.datetime.now(dt.timezone.utc).isoformat()
+    lineage.withColumn("recorded_at", F.lit(taken)).coalesce(1).write.mode("append").parquet(ledger)
+
+
+def recorded_files(spark: SparkSession, ledger: str) -> DataFrame | None:
+    """For each role the files of its latest record, or None if nothing was recorded yet."""
+    records = read_if_exists(spark, ledger)
+    if records is None:
+        return None
+    latest = records.groupBy("role").agg(F.max("recorded_at").alias("recorded_at"))
+    return records.join(latest, ["role", "recorded_at"]).drop("recorded_at")
+
+
+def file_changes(recorded: DataFrame, current: DataFrame, roles: list[str]) -> DataFrame:
+    """Files (role, path, change) of the given roles that are 'new', 'changed' or 'vanished' since they were recorded."""
+    def known(files: DataFrame, name: str) -> DataFrame:
+        return files.filter(F.col("role").isin(roles)).select("role", "path", F.struct("size_bytes", "mtime_ns").alias(name))
+    change = F.when(F.col("was").isNull(), "new").when(F.col("now").isNull(), "vanished").when(F.col("was") != F.col("now"), "changed")
+    both = known(recorded, "was").join(known(current, "now"), ["role", "path"], "full")
+    return both.select("role", "path", change.alias("change")).filter("change is not null")

@@ -1,4 +1,4 @@
-"""Fetched headers against Python's date parser, and live-file matching on built cases."""
+"""Header parsing and live-file matching on built cases."""
 
 import datetime as dt
 import hashlib
@@ -21,34 +21,24 @@ def folder(data_dir):
     return os.path.join(data_dir, "sf0.01")
 
 
-def _utc(t):
-    return t.astimezone(UTC).replace(tzinfo=None) if t is not None and t.tzinfo else t
-
-
-def test_header_parsing_matches_python(spark, folder):
-    fetches = tables.read_table(spark, folder, "header_fetches").collect()
-    expected = []
-    for f in fetches:
-        clock, error, text, digest = None, f.error, None, None
-        if f.body is not None:
-            text = bytes(f.body).decode("latin-1")
-            digest = hashlib.sha256(bytes(f.body)).hexdigest()
-            m = re.search(r"<ACCEPTANCE-DATETIME>\s*(\d{14})", text)
-            if not m:
-                error = MISSING_TAG_ERROR
-            else:
-                try:
-                    clock, error = dt.datetime.strptime(m.group(1), "%Y%m%d%H%M%S"), None
-                except ValueError:
-                    error = "ValueError"
-        expected.append((f.accession_number, clock, error, digest, text))
-    got = [(r.accession_number, r.acceptance_datetime, r.error, r.content_sha256, r.sgml_header)
-           for r in jobs.ingest_header_responses(spark, folder).collect()]
-
-    def norm(rows):
-        return sorted(((a, c, (e or "").split(":")[0] if e and e.startswith("ValueError") and c is None and
-                        not e.startswith(MISSING_TAG_ERROR) else e, d, t) for a, c, e, d, t in rows), key=repr)
-    assert norm(got) == norm(expected)
+def test_header_parsing(spark):
+    # Made-up header bodies, one for each way a header can be read or fail.
+    bodies = {
+        "plain": b"<ACCEPTANCE-DATETIME>20250701123456\n<TYPE>4", "broken line": b"x\n<ACCEPTANCE-DATETIME> \n 20250701000000",
+        "latin": b"\xe9<ACCEPTANCE-DATETIME>20250701123456999", "no tag": b"<TYPE>4", "short": b"<ACCEPTANCE-DATETIME>2025070112",
+        "no such day": b"<ACCEPTANCE-DATETIME>20250231123456", "failed": None}
+    when = dt.datetime(2026, 8, 1, tzinfo=UTC)
+    rows = [(f"u/{name}", when, 200 if body else 503, 1.0, body, None if body else "HTTP 503", 1, name) for name, body in bodies.items()]
+    fetches = spark.createDataFrame(rows, "source_url string, retrieved_at timestamp, http_status int, elapsed_ms double, body binary, "
+                                          "error string, cik long, accession_number string")
+    found = {r.accession_number: r for r in collection.parse_headers(fetches).collect()}
+    noon = dt.datetime(2025, 7, 1, 12, 34, 56)
+    assert {name: r.acceptance_datetime for name, r in found.items()} == {
+        "plain": noon, "broken line": dt.datetime(2025, 7, 1), "latin": noon, "no tag": None, "short": None, "no such day": None, "failed": None}
+    assert {name for name, r in found.items() if r.error is None} == {"plain", "broken line", "latin"}
+    assert found["no tag"].error == found["short"].error == MISSING_TAG_ERROR and found["failed"].error == "HTTP 503"
+    assert found["latin"].sgml_header.startswith("\u00e9<") and found["failed"].content_sha256 is None
+    assert found["plain"].content_sha256 == "ca0dafa8a9408c00b2e856873c9bc4ea802f071928d7a2ff40276e8beabedf38"
 
 
 FETCH = "source_url string, retrieved_at timestamp, body binary, error string, source_file string, cik long"

@@ -29,13 +29,21 @@ def test_changed_inputs_are_refused(spark, scratch):
     import os
 
     files = len(glob.glob(f"{scratch}/raw/*.parquet"))
-    lineage = release_job.check_inputs(spark, {"raw": [f"{scratch}/raw"]}, f"{scratch}/lineage")
-    assert lineage.count() == files
-    assert release_job.check_inputs(spark, {"raw": [f"{scratch}/raw"]}, f"{scratch}/lineage").count() == files
+    raw_only, both = {"raw": [f"{scratch}/raw"]}, {"raw": [f"{scratch}/raw"], "live": [f"{scratch}/live"]}
+    raw.write.parquet(f"{scratch}/live")
+    assert release_job.check_inputs(spark, both, f"{scratch}/ledger").count() == 2 * files
+    # A job that reads one input says nothing of the others, and a new file joins the record.
+    assert release_job.check_inputs(spark, raw_only, f"{scratch}/ledger").count() == files
+    raw.coalesce(1).write.mode("append").parquet(f"{scratch}/raw")
+    assert release_job.check_inputs(spark, raw_only, f"{scratch}/ledger").count() == files + 1
+    assert release_job.check_inputs(spark, both, f"{scratch}/ledger").count() == 2 * files + 1
     first = sorted(glob.glob(f"{scratch}/raw/*.parquet"))[0]
     os.utime(first, (1, 1))
-    with pytest.raises(RuntimeError, match="changed"):
-        release_job.check_inputs(spark, {"raw": [f"{scratch}/raw"]}, f"{scratch}/lineage")
+    with pytest.raises(RuntimeError, match="raw, changed"):
+        release_job.check_inputs(spark, raw_only, f"{scratch}/ledger")
+    os.rename(first, f"{scratch}/elsewhere")
+    with pytest.raises(RuntimeError, match="raw, vanished"):
+        release_job.check_inputs(spark, both, f"{scratch}/ledger")
 
 
 def test_mistyped_previous_release_is_refused(spark, scratch):

@@ -57,15 +57,8 @@ def test_publish_versions(spark, scratch):
         release_job.publish_release(spark, rel_rows(spark, [(1, "A", "f", None, "sgml")]), root, version="v0")
 
 
-def test_export_and_verified_load(spark, scratch):
-    t = rel_rows(spark, [(1, "A", "f", None, "sgml"), (2, "B", "g", None, "live_pair")])
-    manifest = release_job.export_tables(spark, {"release": t}, f"{scratch}/x").collect()
-    assert manifest[0].row_count == 2
-    assert release_job.load_verified_tables(spark, f"{scratch}/x")["release"].count() == 2
-
-
 def test_verify_assets(spark, scratch):
-    spark.createDataFrame([("a",)], "x string").coalesce(1).write.text(f"{scratch}/assets")
+    spark.createDataFrame([("a",)], "x string").coalesce(1).write.text(f"{scratch}/assets")  # a folder of single files
     files = spark.read.format("binaryFile").load(f"{scratch}/assets")
     real = files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("name"), F.col("length").alias("size_bytes"),
                         F.sha2("content", 256).alias("sha256")).first()
