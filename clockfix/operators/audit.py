@@ -16,27 +16,23 @@ SAMPLE_COLUMNS = ["sample_row", "cik", "accessionNumber", "source_file", "form",
 LOG_COLUMNS = ["accession_number", "cik", "acceptance_datetime", "source_url", "retrieved_at", "error", "origin"]
 
 
-def with_positions(release: DataFrame) -> DataFrame:
-    """Adds ``sample_row``, each row's 0-based position in the stored release (files in path
-    order, rows in file order). Only one row per file reaches the window that offsets the files."""
-    located = release.select("*", F.col("_metadata.file_path").alias("_file"),
-                             F.col("_metadata.row_index").alias("_row"))
-    per_file = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_file.select(
-        "_file", (F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    positioned = located.join(offsets, "_file")
-    return positioned.withColumn("sample_row", (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_row")).cast("bigint")).drop(
-        "_file", "_row", "_offset")
-
-
-def draw_sample(positioned: DataFrame, n: int, seed: int, population: int) -> DataFrame:
-    """``n`` distinct rows, the same ones for the same input, size and seed: those with the
-    smallest seeded 64-bit hash of their position."""
-    key = F.xxhash64(F.lit(int(seed)), F.col("sample_row"))
-    chosen = smallest_by_hash(positioned, key, "sample_row", n, population)
-    return chosen.select("sample_row", "cik", "accessionNumber", "source_file", "form",
-                         F.col("acceptanceDateTime").alias("predicted"), "timestamp_provenance")
+def draw_sample(release: DataFrame, n: int, seed: int, population: int) -> DataFrame:
+    """``n`` distinct rows of a stored release with ``sample_row``, each row's 0-based position in it
+    (files in path order, rows in file order).
+
+    The rows are those with the smallest seeded 64-bit hash of their file name and place in the file,
+    so the same files, size and seed give the same sample. The hash is taken as the files are read:
+    only rows of the sample ever leave their task, and one count per file gives the positions.
+    """
+    at = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    located = release.select(at.alias("_at"), F.xxhash64(F.lit(int(seed)), "_metadata.file_name", "_metadata.row_index").alias("_hash"),
+                             *SAMPLE_COLUMNS[1:5], F.col("acceptanceDateTime").alias("predicted"), "timestamp_provenance")
+    chosen = smallest_by_hash(located, F.col("_hash"), "_at", n, population)
+    rows = release.groupBy(F.col("_metadata.file_path").alias("_file")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
+    first = rows.select("_file", F.coalesce(before, F.lit(0)).alias("_first"))
+    return chosen.join(first, F.col("_at.file") == F.col("_file")).select(
+        (F.col("_first") + F.col("_at.row")).cast("bigint").alias("sample_row"), *SAMPLE_COLUMNS[1:])
 
 
 def sampled_log(sample: DataFrame, log: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def freeze_sample(spark: SparkSession, release_path: str, folder: str, n: int =
     population = release.count()
     if not 0 < n <= population:
         raise ValueError(f"sample size {n} must be positive and at most the {population} release rows")
-    sample = audit.draw_sample(audit.with_positions(release), n, seed, population)
+    sample = audit.draw_sample(release, n, seed, population)
     attempt = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
     sample.write.mode("errorifexists").parquet(f"{attempt}/sample")
     saved = spark.read.parquet(f"{attempt}/sample")

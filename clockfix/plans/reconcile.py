@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +27,7 @@ from clockfix.functions.clocks import ny_instant, utc_instant
 from clockfix.functions.vocabulary import PRIORITY_HEADER, PRIORITY_INFERRED, PRIORITY_PAIR, SUPPORTED_PROVENANCES
 from clockfix.operators import carry, inference, pairs, resolve
 from clockfix.operators.seed import seed_release
-from clockfix.session import checkpoint_root
-from clockfix.sources.tables import narrow_live, narrow_sgml
+from clockfix.sources.tables import narrow_live, narrow_sgml, saved_stage
 
 PRIOR_REQUIRED = {"accessionNumber": None, "acceptanceDateTime": ("timestamp",),
                   "timestamp_provenance": ("string",)}
@@ -383,24 +381,28 @@ class Reconciliation:
         return evidence.unionByName(rejection).unionByName(prior).unionByName(seed)
 
     # ---------------------------------------------------------------------- persistence
+    @cached_property
+    def _buckets(self) -> int:
+        """Buckets of the saved stages: about 64 MB of raw rows each, but enough for every core."""
+        size = int(self.raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        most = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(1, min(most, max(self.spark.sparkContext.defaultParallelism, size >> 26)))
+
     def _stage(self, name: str, build) -> DataFrame:
-        """A stage read by several later steps. With ``reuse`` it is checkpointed into the
-        session's checkpoint folder when first needed, so later steps read it instead of
-        recomputing it, its lineage is cut, and nothing is pinned in executor memory."""
+        """A stage read by several later steps. With ``reuse`` it is saved in the session's
+        checkpoint folder when first needed, so later steps read the columns they need of it
+        instead of recomputing it, and nothing is pinned in executor memory. Stages with a row
+        per accession are kept in buckets of it, so that later joins need not move them."""
         if name not in self._stages:
             df = build()
             if self.reuse:
-                checkpoint_root(self.spark)
-                # Kept while the checkpoint is written, so the stage is computed once rather
-                # than once for the count and again for the files.
-                kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-                df = kept.checkpoint(eager=True)
-                kept.unpersist()
+                key = next((c for c in ("accession", "accession_number") if c in df.columns), None)
+                df = saved_stage(df, name, key, self._buckets)
             self._stages[name] = df
         return self._stages[name]
 
     def persist_stages(self) -> "Reconciliation":
-        """Checkpoint the reused stages (first pass, rules, judged candidates, resolution) now,
+        """Save the reused stages (first pass, rules, judged candidates, resolution) now,
         so that the release and the nine diagnostics read them and a lost executor does not
         replay the whole lineage."""
         reuse, self.reuse = self.reuse, True

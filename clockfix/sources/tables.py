@@ -22,6 +22,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from clockfix.session import work_folder
+
 
 def _schema(*fields) -> StructType:
     return StructType([StructField(name, kind, True) for name, kind in fields])
@@ -87,3 +89,21 @@ def narrow_live(df: DataFrame) -> DataFrame:
 
 def narrow_sgml(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in SGML_SCHEMA.fields])
+
+
+def saved_stage(df: DataFrame, name: str, key: str | None = None, buckets: int = 1) -> DataFrame:
+    """``df`` written to the session's work folder and read back, so that later steps need not compute it.
+
+    With ``key`` the rows are kept in that many buckets of it: a later join or aggregation on the key
+    reads them in place and moves only its other side.
+    """
+    spark, path = df.sparkSession, work_folder(df.sparkSession, name)
+    if key is None:
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    table = f"stage_{path[-12:]}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table)
+    stage = spark.table(table)
+    # Only the catalog tells buckets from plain files. Once read they are known, and the files outlive the entry.
+    spark.sql(f"DROP TABLE {table}")
+    return stage

@@ -2,8 +2,8 @@
 
 Spark has no ZIP reader, and loading the archive as one binary value would pass it through a
 single task. This source splits the archive's members into ranges of positions in its central
-directory; each task opens the archive itself (it must sit on storage every executor reaches)
-and decodes only its range. The driver reads the member count and nothing else.
+directory; each task reads that directory and the bytes of its own members, wherever the archive
+lies (see :func:`clockfix.sources.files.open_file`). The driver reads the directory and nothing else.
 
     spark.dataSource.register(ZipArchiveDataSource)
     members = spark.read.format("zip_members").option("path", path).load()
@@ -18,6 +18,8 @@ import zipfile
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
 
+from clockfix.sources.files import open_file
+
 
 class MemberRange(InputPartition):
     def __init__(self, start: int, end: int):
@@ -32,13 +34,13 @@ class ZipArchiveReader(DataSourceReader):
         self.per_partition = per_partition
 
     def partitions(self):
-        with zipfile.ZipFile(self.path) as archive:
+        with open_file(self.path) as file, zipfile.ZipFile(file) as archive:
             count = sum(1 for info in archive.infolist() if not info.is_dir())
         step = max(1, self.per_partition)
         return [MemberRange(i, min(i + step, count)) for i in range(0, count, step)] or [MemberRange(0, 0)]
 
     def read(self, partition: MemberRange):
-        with zipfile.ZipFile(self.path) as archive:
+        with open_file(self.path) as file, zipfile.ZipFile(file) as archive:
             files = [info for info in archive.infolist() if not info.is_dir()]
             for info in files[partition.start:partition.end]:
                 yield (info.filename, archive.read(info).decode("utf-8"))

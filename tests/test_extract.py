@@ -101,6 +101,7 @@ def test_zip_archive_source(spark, scratch):
     with zipfile.ZipFile(path, "w") as archive:
         for name, body in members.items():
             archive.writestr(name, body)
+    assert read_zip_members(spark, f"file://{path}").count() == read_zip_members(spark, path).count()
     df = read_zip_members(spark, path, members_per_partition=2)
     assert df.rdd.getNumPartitions() == 3
     assert {r.member: r.body for r in df.collect()} == members

@@ -22,3 +22,14 @@ def test_scan_prunes_columns(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     plan = _plan(jobs.cross_cik_pairs(spark, folder))
     assert "primaryDocDescription" not in plan
+
+
+def test_saved_stages_stay_in_place(spark, data_dir):
+    r = jobs.reconciliation(spark, os.path.join(data_dir, "sf0.001"))
+    r.persist_stages()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        moved = [line for line in _plan(r.release()).splitlines() if "Exchange" in line]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(moved) == 1  # the raw rows
