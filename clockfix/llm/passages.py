@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clockfix.llm.hashes import SPACES, mixed, windows, words
-from clockfix.llm.repeats import Unit, fetched, later_windows, removal, repeated
+from clockfix.llm.repeats import Unit, fetched, later_windows, removal, repeated, unpacked
 from clockfix.llm.shared import appended
 
 WORDS = 13
@@ -34,16 +34,15 @@ def _extensions(unit: Unit, rows: pa.StructArray) -> list[pa.Array]:
         keys = mixed(windows(_words(data, np.array([0, len(data)]))[0], unit.span)).view(np.int64)
         here = []
         for p in places.as_py():
-            first = p["place"] >> 8 & 0xFFFFFFFF
-            here += [{"key": k, "content": p["content"], "offset": i}
-                     for i, k in enumerate(keys[first:first + (p["place"] & 0xFF)].tolist())]
+            first, count = unpacked(p["place"])
+            here += [{"key": k, "content": p["content"], "offset": i} for i, k in enumerate(keys[first:first + count].tolist())]
         out.append(here)
     return [pa.array(out, pa.list_(pa.struct([("key", pa.int64()), ("content", pa.int64()), ("offset", pa.int32())])))]
 
 
 def _extend(unit: Unit, keyed: DataFrame, compared: DataFrame) -> DataFrame:
     found = fetched(keyed, compared, partial(_extensions, unit), "rows array<struct<key: long, content: long, offset: int>>")
-    return later_windows(found.select("doc", F.inline("rows")).withColumn("spot", F.lit(0).cast("long")))
+    return later_windows(found.select("doc", F.inline("rows")), "doc")
 
 
 def _cut(unit: Unit, rows: pa.StructArray) -> list[pa.Array]:

@@ -21,14 +21,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clockfix.llm.hashes import mixed, ranges, windows
-from clockfix.llm.shared import appended, row_slices, saved, utf8
+from clockfix.llm.shared import appended, dropped, row_slices, saved, utf8
 
-# A place packs 23 bits of the text's hash, 32 bits of its first window and 8 bits of their number.
-# The hash keeps rows with the same id apart.
+# A place packs the first window and, in its low bits, the number of windows.
+COUNT_BITS = 20
+_COUNTS = (1 << COUNT_BITS) - 1
 _LAST = (1 << 63) - 1
 _SYMBOLS_AT_ONCE = 1 << 21
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
@@ -76,38 +77,41 @@ def anchors(unit: Unit, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tup
                mixed(ranges(part, first, first + count - 1 + unit.span)))
 
 
-def _anchor_rows(unit: Unit, full: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def unpacked(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First window and number of windows of packed places."""
+    return place >> COUNT_BITS, place & _COUNTS
+
+
+def _anchor_rows(unit: Unit, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, ends = utf8(batch["text"])
         doc, tag = batch["doc"].to_numpy(), batch["tag"].to_numpy()
         for a, b in row_slices(ends):
             for text, first, count, gram, content in anchors(unit, *unit.read(data[ends[a]:ends[b]], ends[a:b + 1] - ends[a])):
-                columns = {"gram": gram.view(np.int64)}
-                if full:
-                    columns |= {"content": content.view(np.int64), "doc": doc[a + text],
-                                "place": (tag[a + text] << 40) | (first << 8) | count}
+                columns = {"gram": gram.view(np.int64), "content": content.view(np.int64), "doc": doc[a + text], "tag": tag[a + text],
+                           "place": first << COUNT_BITS | count}
                 yield pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
 
 
 def _keyed(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """Documents by id and, as ids may be missing or shared, by a hash of their text."""
     column = F.col(text).cast("string")
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.coalesce(column, F.lit("")).alias("text"),
-                       F.coalesce(F.col(key).cast("long"), F.lit(_LAST)).alias("doc"),
-                       F.coalesce(F.shiftrightunsigned(F.xxhash64(column), 41), F.lit(0)).alias("tag"))
+                       F.coalesce(F.col(key).cast("long"), F.lit(_LAST)).alias("doc"), F.xxhash64(column).alias("tag"))
 
 
-def _spot(unit: Unit, place: str = "place"):
-    """Order of places within one document: by position, or none."""
-    return F.shiftright(place, 8) if unit.within else F.lit(0).cast("long")
+def _own(unit: Unit) -> Column:
+    """What decides which of two places is earlier."""
+    return F.struct("doc", "tag", F.shiftright("place", COUNT_BITS).alias("spot")) if unit.within else F.struct("doc")
 
 
-def later_windows(rows: DataFrame) -> DataFrame:
-    """Which of the windows (key, content, offset, doc, spot) have an earlier one with the same key.
+def later_windows(rows: DataFrame, *order: str) -> DataFrame:
+    """Which of the windows (key, content, offset, ..) have one with the same key that is earlier in ``order``.
 
     Returns (content, start, stop) ranges of offsets.
     """
     rows = saved(rows, "windows")
-    own = F.struct("doc", "spot")
+    own = F.struct(*order)
     first = saved(rows.groupBy("key").agg(F.min(own).alias("first"), F.max(own).alias("last")).filter("first < last")
                   .select("key", "first"), "first-windows")
     return rows.join(first, "key").filter(own > F.col("first")).select(
@@ -119,31 +123,34 @@ def repeated(docs: DataFrame, unit: Unit, extend: Callable[[DataFrame, DataFrame
     """All windows that also start earlier: ``row``, ``text`` and ``windows``, unordered packed ranges.
 
     Earlier means under a smaller id, or before in the same text where the unit says so. Rows without
-    an id come last. ``extend`` gets the keyed documents and the places (gram, surroundings, content,
+    an id come last; where a text may repeat itself, rows that share an id follow by a hash of their text. ``extend`` gets the keyed documents and the places (gram, surroundings, content,
     doc, tag, place) to compare, and returns ranges (content, start, stop) of repeated windows.
     """
+    if unit.span - unit.gram > _COUNTS - 1:
+        raise ValueError(f"a window may have {_COUNTS} symbols at most")
     keyed = _keyed(docs, text, key)
-    source = keyed.select("text", "doc", "tag")
-    twice = saved(source.mapInArrow(partial(_anchor_rows, unit, False), "gram long").groupBy("gram").count()
-                  .filter("count > 1").select("gram"), "repeated-anchors")
-    places = saved(source.mapInArrow(partial(_anchor_rows, unit, True), "gram long, content long, doc long, place long")
-                   .join(twice, "gram"), "anchor-places")
-    own = F.struct("doc", _spot(unit).alias("spot"))
+    made = saved(keyed.select("text", "doc", "tag").mapInArrow(
+        partial(_anchor_rows, unit), "gram long, content long, doc long, tag long, place long"), "anchors")
+    twice = saved(made.groupBy("gram").count().filter("count > 1").select("gram"), "repeated-anchors")
+    places = saved(made.join(twice, "gram"), "anchor-places")
+    dropped(made, twice)
+    own = _own(unit)
     contents = saved(places.groupBy("gram", "content").agg(
-        F.min(own).alias("first"), F.max(own).alias("last"), F.min(F.struct("doc", "place")).alias("at")), "anchor-contents")
+        F.min(own).alias("first"), F.max(own).alias("last"), F.min(F.struct("doc", "tag", "place")).alias("at")), "anchor-contents")
     several = saved(contents.groupBy("gram").agg(F.count("*").alias("surroundings")).filter("surroundings > 1"), "mixed-anchors")
-    compared = saved(contents.join(several, "gram").select(
-        "gram", "surroundings", "content", "at.doc", F.shiftright("at.place", 40).alias("tag"), "at.place"), "compared-places")
+    compared = saved(contents.join(several, "gram").select("gram", "surroundings", "content", "at.*"), "compared-places")
     parts = extend(keyed, compared).groupBy("content").agg(F.collect_list(F.struct("start", "stop")).alias("parts"))
     known = saved(contents.join(saved(parts, "repeated-parts"), "content", "left").filter("first < last or parts is not null")
                   .select("content", "first", "parts"), "repeated-contents")
-    begin, count = F.shiftright("place", 8).bitwiseAND(F.lit(0xFFFFFFFF)), F.col("place").bitwiseAND(F.lit(0xFF))
+    dropped(contents, several, compared)
+    begin, count = F.shiftright("place", COUNT_BITS), F.col("place").bitwiseAND(F.lit(_COUNTS))
     whole = F.array(F.struct(F.lit(0).alias("start"), count.cast("int").alias("stop")))
     found = places.join(known, "content").select(
-        "doc", F.shiftright("place", 40).alias("tag"), begin.alias("begin"), F.explode(
+        "doc", "tag", begin.alias("begin"), F.explode(
             F.when(own > F.col("first"), whole).otherwise(F.col("parts"))).alias("part"))
-    packed = F.shiftleft(F.col("begin") + F.col("part.start"), 8).bitwiseOR((F.col("part.stop") - F.col("part.start")).cast("long"))
+    packed = F.shiftleft(F.col("begin") + F.col("part.start"), COUNT_BITS).bitwiseOR((F.col("part.stop") - F.col("part.start")).cast("long"))
     ranges_ = saved(found.groupBy("doc", "tag").agg(F.collect_set(packed).alias("windows")), "repeated-windows")
+    dropped(places, known)
     found = keyed.drop("text").join(ranges_, ["doc", "tag"], "left")  # the text moves once, within row
     return found.select("row", F.coalesce(F.col(f"row.`{text}`").cast("string"), F.lit("")).alias("text"), "windows")
 
@@ -152,12 +159,13 @@ def fetched(keyed: DataFrame, compared: DataFrame, compute: Callable[[pa.StructA
     """Runs ``compute`` over the texts that hold ``compared`` places, each with the list ``places``."""
     lists = compared.groupBy("doc", "tag").agg(F.collect_list(F.struct("gram", "surroundings", "content", "place")).alias("places"))
     texts = keyed.select("text", "doc", "tag").join(saved(lists, "compared-lists"), ["doc", "tag"])
-    return appended(texts, found, compute).select("found.*", F.col("row.doc").alias("doc"))
+    return appended(texts, found, compute).select("found.*", F.col("row.doc").alias("doc"), F.col("row.tag").alias("tag"))
 
 
 def removal(unit: Unit, packed: np.ndarray, size: int) -> np.ndarray:
     """Marks the symbols of one text that its repeated windows cover."""
     change = np.zeros(size + 1, np.int64)
-    np.add.at(change, packed >> 8, 1)
-    np.add.at(change, (packed >> 8) + (packed & 0xFF) - 1 + unit.span, -1)
+    first, count = unpacked(packed)
+    np.add.at(change, first, 1)
+    np.add.at(change, first + count - 1 + unit.span, -1)
     return np.cumsum(change[:-1]) > 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from clockfix.session import work_folder
 
 # Bytes of text that one vectorised step takes at once; keeps a Python worker within about 150 MB.
 SLICE_BYTES = 1 << 21
+# Where each table of this run that `saved` returned lies.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
@@ -27,7 +30,17 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     df.write.parquet(path)
     # Spark removes a shuffle's files once the driver's JVM has collected its plan.
     spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def dropped(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`saved` returned, once every step that reads them is saved itself."""
+    for table in tables:
+        spark = table.sparkSession
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
 
 
 def components(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clockfix.llm.hashes import byte_symbols, mixed, windows
-from clockfix.llm.repeats import Unit, fetched, later_windows, removal, repeated
+from clockfix.llm.repeats import Unit, fetched, later_windows, removal, repeated, unpacked
 from clockfix.llm.shared import appended, saved
 
 LENGTH = 100
@@ -46,8 +46,8 @@ def _segments(unit: Unit, rows: pa.StructArray) -> list[pa.Array]:
     out = []
     for text, places in zip(rows.field("text"), rows.field("places")):
         data = text.as_py().encode()
-        out.append([p | {"bytes": data[(p["place"] >> 8 & 0xFFFFFFFF):][:(p["place"] & 0xFF) - 1 + unit.span]}
-                    for p in places.as_py()])
+        out.append([p | {"bytes": data[first:first + count - 1 + unit.span]}
+                    for p in places.as_py() for first, count in [unpacked(p["place"])]])
     kind = pa.struct([(n, pa.int64()) for n in ("gram", "surroundings", "content", "place")] + [("bytes", pa.binary())])
     return [pa.array(out, pa.list_(kind))]
 
@@ -58,20 +58,20 @@ def _sorted_shard(length: int, split: int, shard: pa.Table) -> pa.Table:
     texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)
-    place, doc = shard["place"].to_numpy(), shard["doc"].to_numpy()
-    count = place & 0xFF
-    owner = np.repeat(np.arange(len(place)), count)
+    first, count = unpacked(shard["place"].to_numpy())
+    doc, tag = shard["doc"].to_numpy(), shard["tag"].to_numpy()
+    owner = np.repeat(np.arange(len(first)), count)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
     starts = ends[owner] + offset
     keys = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, length)[starts]).view(f"S{length}").ravel()
-    spot = (place >> 8)[owner] + offset
+    spot = first[owner] + offset
     position = np.empty(len(owner), np.int64)
-    position[np.lexsort((spot, doc[owner]))] = np.arange(len(owner))
+    position[np.lexsort((spot, tag[owner], doc[owner]))] = np.arange(len(owner))
     earlier = repeats_earlier(keys, position)
     kept = earlier | (shard["surroundings"].to_numpy() > split)[owner]
     names = mixed(windows(byte_symbols(data), length)[starts[kept]]).view(np.int64)
     return pa.table({"content": shard["content"].to_numpy()[owner[kept]], "offset": offset[kept].astype(np.int32),
-                     "doc": doc[owner[kept]], "spot": spot[kept], "key": names, "earlier": earlier[kept]})
+                     "doc": doc[owner[kept]], "tag": tag[owner[kept]], "spot": spot[kept], "key": names, "earlier": earlier[kept]})
 
 
 def _extend(unit: Unit, keyed: DataFrame, compared: DataFrame) -> DataFrame:
@@ -80,11 +80,11 @@ def _extend(unit: Unit, keyed: DataFrame, compared: DataFrame) -> DataFrame:
     most = SHARD
     shards = int(compared.count() // most) + 1
     part = F.pmod(F.col("content"), F.ceil(F.col("surroundings") / most))
-    segments = segments.select("doc", F.inline("segments")).withColumn(
+    segments = segments.select("doc", "tag", F.inline("segments")).withColumn(
         "shard", F.when(F.col("surroundings") > most, F.xxhash64("gram", part)).otherwise(F.pmod("gram", F.lit(shards))))
     found = saved(segments.groupBy("shard").applyInArrow(
-        lambda shard: _sorted_shard(unit.span, most, shard), "content long, offset int, doc long, spot long, key long, earlier boolean"), "sorted-shards")
-    across = later_windows(found.filter("not earlier").select("key", "content", "offset", "doc", "spot"))
+        lambda shard: _sorted_shard(unit.span, most, shard), "content long, offset int, doc long, tag long, spot long, key long, earlier boolean"), "sorted-shards")
+    across = later_windows(found.filter("not earlier").select("key", "content", "offset", "doc", "tag", "spot"), "doc", "tag", "spot")
     return found.filter("earlier").select("content", F.col("offset").alias("start"), (F.col("offset") + 1).alias("stop")).unionAll(across)
 
 
@@ -113,7 +113,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", ke
     Earlier is under a smaller id or before in the same text; strings never cross texts and are
     judged on the input. Returns ``row`` (the input row), ``n_bytes``, ``n_removed``, ``spans`` (cut
     byte ranges) and ``kept``, the other bytes, which may end within a character. A NULL text is
-    empty. Rows without an id come last; of rows that share id and text none is earlier.
+    empty. Rows without an id come last. Rows that share an id, or have none, follow
+    by a hash of their text; of equal texts under one id none is earlier.
     """
     unit = Unit(_bytes, length, min(GRAM, length), True)
     found = repeated(docs, unit, partial(_extend, unit), text, key)

@@ -70,3 +70,23 @@ def test_empty_tables_repeated_rows_and_rows_without_id(spark):
         assert module.remove_repeats(docs.limit(0)).count() == 0
         kept = {(r.row.doc_id, r.row.text): len(r.kept) for r in module.remove_repeats(docs).collect()}
         assert kept == {(5, long): len(long), (None, long): 0, (5, "another text"): 12}
+
+
+@pytest.mark.parametrize("missing", [None, 7])
+def test_many_rows_without_an_id_of_their_own(spark, missing):
+    """Each text is compared on its own, however many rows have no id or the same one."""
+    shared = "passage " + " ".join(f"word{i}" for i in range(30))
+    rows = [(missing, f"<{i}> start of text {shared} end <{i}>", "") for i in range(3000)] + [(3, shared, "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    cut = {r.row.text: bytes(r.kept).decode() for r in substrings.remove_repeats(docs).collect()}
+    assert len(cut) == 3001 and cut.pop(shared) == shared
+    assert all(shared not in kept and kept[0] == "<" and kept[-1] == ">" for kept in cut.values())
+    words = {r.row.text: r.kept for r in passages.remove_repeats(docs).collect()}
+    assert all(kept == text.replace(shared + " ", "") for text, kept in words.items() if text != shared)
+
+
+def test_long_windows(spark):
+    text = "".join(chr(97 + i * i % 26) + str(i) for i in range(600))
+    docs = spark.createDataFrame([(1, text, ""), (2, text, "")], SCHEMA)
+    found = {r.row.doc_id: r.n_removed for r in substrings.remove_repeats(docs, length=400).collect()}
+    assert found == {1: 0, 2: len(text)}
