@@ -8,6 +8,7 @@ and the other cells make up for it. Topics come from a k-means over all document
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,11 +18,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clockfix.llm.hashes import SPACES, words
-from clockfix.llm.shared import appended, row_slices, saved, utf8
+from clockfix.llm.shared import appended, dropped, row_slices, saved, utf8
 
 TOPICS = 8
 BUCKETS = 1024
 MOST_ROUNDS = 15
+# The centres have settled once none turns further than this (one less the cosine) in a round.
+SETTLED = 1e-4
 # Tokens of the sample as a share of the tokens that have targets.
 SHARE = 0.2
 # Default targets are the marginals of the present cells, each to this power: below 1 small groups
@@ -35,6 +38,7 @@ SWEEPS_AT_ONCE = 5
 DIMENSIONS = ("source", "lang", "topic")
 _ROWS_AT_ONCE = 2000
 _ENTRY = np.dtype([("bucket", "<u2"), ("count", "<u4")])
+_PART = np.dtype([("bucket", "<u2"), ("value", "<f4")])
 # Sums of directions are added up as whole numbers of this size, so that their order does not matter.
 _UNIT = 1 << 24
 
@@ -61,29 +65,45 @@ def _word_counts(column: pa.Array) -> list[pa.Array]:
     return [pa.array(np.concatenate(tokens), pa.int64()), found.cast(pa.binary())]
 
 
-def _entries(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(rows, row, bucket, count) for slices of a column of packed entries."""
+def _entries(column: pa.Array, kind: np.dtype = _ENTRY) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(first entry of each row and the end, bucket, count or value) for slices of a column of packed entries."""
     column = column.cast(pa.large_binary())
     ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     for first, last in row_slices(ends):
         size = int(ends[last] - ends[first])
-        entries = np.frombuffer(column.buffers()[2], _ENTRY, size // _ENTRY.itemsize, int(ends[first])) if size else np.empty(0, _ENTRY)
-        row = np.repeat(np.arange(last - first), np.diff(ends[first:last + 1]) // _ENTRY.itemsize)
-        yield last - first, row, entries["bucket"].astype(np.int64), entries["count"]
+        entries = np.frombuffer(column.buffers()[2], kind, size // kind.itemsize, int(ends[first])) if size else np.empty(0, kind)
+        yield (ends[first:last + 1] - ends[first]) // kind.itemsize, entries["bucket"].astype(np.int64), entries[kind.names[1]]
 
 
-def _directions(rarity: np.ndarray, rows: int, row: np.ndarray, bucket: np.ndarray, count: np.ndarray) -> np.ndarray:
+def _directions(rarity: np.ndarray, starts: np.ndarray, bucket: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The part of each entry in its row's unit vector."""
-    value = np.log1p(count) * rarity[bucket]
-    return value / np.maximum(np.sqrt(np.bincount(row, value * value, rows)), 1e-9)[row]
+    row, value = np.repeat(np.arange(len(starts) - 1), np.diff(starts)), np.log1p(count) * rarity[bucket]
+    return (value / np.maximum(np.sqrt(np.bincount(row, value * value, len(starts) - 1)), 1e-9)[row]).astype(np.float32)
+
+
+def _directed(rarity: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unit vectors of rows of word counts, as packed parts."""
+    for batch in batches:
+        for starts, bucket, count in _entries(batch["words"]):
+            parts = np.empty(len(bucket), _PART)
+            parts["bucket"], parts["value"] = bucket, _directions(rarity, starts, bucket, count)
+            found = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [
+                None, pa.py_buffer(starts * _PART.itemsize), pa.py_buffer(parts.tobytes())])
+            yield pa.RecordBatch.from_arrays([found.cast(pa.binary())], names=["direction"])
+
+
+def _closest(centres: np.ndarray, starts: np.ndarray, bucket: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """The centre nearest to each unit vector; the first one for a row without words."""
+    near, full = np.zeros((len(starts) - 1, len(centres))), np.diff(starts) > 0
+    if full.any():
+        near[full] = np.add.reduceat(centres.T[bucket] * value[:, None], starts[:-1][full], axis=0)
+    return near.argmax(axis=1)
 
 
 def _nearest(model: tuple[np.ndarray, np.ndarray], column: pa.Array) -> pa.Array:
-    topics = [np.empty(0, np.int32)]
-    for rows, row, bucket, count in _entries(column):
-        value = _directions(model[0], rows, row, bucket, count)
-        topics.append(np.stack([np.bincount(row, value * c[bucket], rows) for c in model[1]]).argmax(axis=0).astype(np.int32))
-    return pa.array(np.concatenate(topics), pa.int32())
+    """The topic of each row of word counts."""
+    topics = [_closest(model[1], starts, bucket, _directions(model[0], starts, bucket, count)) for starts, bucket, count in _entries(column)]
+    return pa.array(np.concatenate([np.empty(0, np.int64), *topics]).astype(np.int32), pa.int32())
 
 
 def _table(sums: np.ndarray) -> pa.RecordBatch:
@@ -95,27 +115,25 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many rows each bucket occurs."""
     total = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        for _, _, bucket, _ in _entries(batch["words"]):
+        for _, bucket, _ in _entries(batch["words"]):
             total += np.bincount(bucket, minlength=BUCKETS)
     yield _table(total)
 
 
-def _sums(model: tuple[np.ndarray, np.ndarray], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sums(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sum of the directions nearest to each centre."""
-    total = np.zeros(len(model[1]) * BUCKETS, np.int64)
+    total = np.zeros(len(centres) * BUCKETS, np.int64)
     for batch in batches:
-        at, topic = 0, _nearest(model, batch["words"]).to_numpy().astype(np.int64)
-        for rows, row, bucket, count in _entries(batch["words"]):
-            value = np.rint(_directions(model[0], rows, row, bucket, count) * _UNIT)
+        for starts, bucket, value in _entries(batch["direction"], _PART):
+            topic = np.repeat(_closest(centres, starts, bucket, value), np.diff(starts))
             # Whole numbers below 2^53 are exact in the doubles that bincount adds.
-            total += np.bincount(topic[at:at + rows][row] * BUCKETS + bucket, value, len(total)).astype(np.int64)
-            at += rows
+            total += np.bincount(topic * BUCKETS + bucket, np.rint(value * float(_UNIT)), len(total)).astype(np.int64)
     yield _table(total)
 
 
-def _added(counted: DataFrame, compute, size: int) -> np.ndarray:
+def _added(rows: DataFrame, compute, size: int) -> np.ndarray:
     """``size`` sums over all rows; each partition sends only its own."""
-    found = counted.select("words").mapInArrow(compute, "cell int, total long").groupBy("cell").agg(F.sum("total").alias("total")).collect()
+    found = rows.mapInArrow(compute, "cell int, total long").groupBy("cell").agg(F.sum("total").alias("total")).collect()
     total = np.zeros(size)
     for r in found:
         total[r.cell] = r.total
@@ -125,7 +143,7 @@ def _added(counted: DataFrame, compute, size: int) -> np.ndarray:
 def fit_topics(counted: DataFrame, topics: int = TOPICS, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Word weights and centres of a spherical k-means over all rows of ``counted`` (n_tokens, words)."""
     counted = counted.filter("n_tokens > 0")
-    rarity = np.log((1 + counted.count()) / (1 + _added(counted, _spread, BUCKETS)))
+    rarity = np.log((1 + counted.count()) / (1 + _added(counted.select("words"), _spread, BUCKETS)))
     # The first centres are different texts, however often each occurs.
     place = F.xxhash64("words", F.lit(seed))
     first = [r.place for r in counted.groupBy(F.pmod(place, F.lit(topics))).agg(F.min(place).alias("place")).collect()]
@@ -133,19 +151,23 @@ def fit_topics(counted: DataFrame, topics: int = TOPICS, seed: int = 1) -> tuple
     centres = np.zeros((max(1, len(starts)), BUCKETS))
     for centre, r in zip(centres, starts):
         for part in _entries(pa.array([bytes(r.words)], pa.binary())):
-            centre[part[2]] = _directions(rarity, *part)
+            centre[part[1]] = _directions(rarity, *part)
+    directed = saved(counted.select("words").mapInArrow(partial(_directed, rarity), "direction binary"), "mix-directions")
     for _ in range(MOST_ROUNDS if len(starts) > 1 else 0):
-        sums = _added(counted, partial(_sums, (rarity, centres)), centres.size).reshape(centres.shape)
+        sums = _added(directed, partial(_sums, centres), centres.size).reshape(centres.shape)
         sizes = np.linalg.norm(sums, axis=1, keepdims=True)
         before, centres = centres, np.where(sizes > 0, sums / np.maximum(sizes, 1e-9), centres)
-        if np.array_equal(before, centres):
+        if (1 - (before * centres).sum(axis=1)).max() < SETTLED:
             break
+    dropped(directed)
     return rarity, centres
 
 
-def _features(model: tuple[np.ndarray, np.ndarray], column: pa.Array) -> list[pa.Array]:
-    tokens, packed = _word_counts(column)
-    return [tokens, _nearest(model, packed)]
+def _topic(model: tuple[np.ndarray, np.ndarray]):
+    """A column function that tells topics from word counts."""
+    def tell(words: pa.Array) -> pa.Array:
+        return _nearest(model, words)
+    return F.arrow_udf(tell, "int")
 
 
 def _factor(wanted: Column, *by: str) -> Column:
@@ -198,6 +220,8 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, p
         worst = cells.filter("live > 0").agg(F.max(F.greatest(*[F.col(f"{name}_gap") for name in DIMENSIONS]))).first()[0]
         if worst is None or worst <= TOLERANCE:
             break
+    else:
+        warnings.warn(f"after {MOST_SWEEPS} sweeps a marginal is still {worst:.1%} from its target", stacklevel=2)
     return cells.select(*start.columns, F.least("weight", "most").alias("weight"))
 
 
@@ -214,18 +238,16 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, pow
     sample has about ``share`` of the tokens that have targets. A NULL source or language counts
     as an empty one. Texts without words have no tokens to weigh and are not sampled.
     """
-    group = [F.coalesce(F.col(f"row.`{column}`").cast("string"), F.lit("")).alias(name) for column, name in ((source, "source"), (language, "lang"))]
-    # Only these columns are saved; the rows are read again at the end.
-    some = docs.select(*[F.col(f"`{c}`") for c in dict.fromkeys((source, language, text))])
-    counted = saved(appended(some, "n_tokens long, words binary", _word_counts, text).select(*group, "found.*"), "mix-words")
+    counted = saved(appended(docs, "n_tokens long, words binary", _word_counts, text).select("row", "found.*"), "mix-words")
     model = fit_topics(counted, seed=seed)
-    known = appended(counted, "topic int", lambda column: [_nearest(model, column)], "words")
+    # The texts stay out of the workers that tell topics.
+    group = [F.coalesce(F.col(f"row.`{column}`").cast("string"), F.lit("")).alias(name) for column, name in ((source, "source"), (language, "lang"))]
+    known = appended(counted.select(*group, "n_tokens", "words"), "topic int", lambda column: [_nearest(model, column)], "words")
     cells = known.groupBy("row.source", "row.lang", F.col("found.topic").cast("string").alias("topic")).agg(F.sum("row.n_tokens").alias("tokens"))
     cells = saved(rake(cells, targets, power, share), "mix-chances")
     total = cells.filter("weight > 0").agg(F.sum("tokens")).first()[0] or 0
     chances = cells.select(*DIMENSIONS, F.least(F.lit(1.0), F.col("weight") * share * total / F.col("tokens")).alias("probability"))
-    found = appended(docs, "n_tokens long, topic int", partial(_features, model), text)
-    found = found.select("row", *group, F.col("found.topic").cast("string").alias("topic"), "found.n_tokens")
+    found = counted.select("row", *group, "n_tokens", _topic(model)("words").cast("string").alias("topic"))
     joined = found.join(chances, list(DIMENSIONS), "left")
     probability = F.when(F.col("n_tokens") > 0, F.coalesce("probability", F.lit(0.0))).otherwise(0.0)
     place = _place(F.col(f"row.`{key}`"), F.col(f"row.`{text}`"), seed)
