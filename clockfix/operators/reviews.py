@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clockfix.functions.clocks import ny_clock
+from clockfix.functions.clocks import ny_clock, ny_instant
 from clockfix.functions.vocabulary import FALLBACK_PROVENANCES, SUPPORTED_PROVENANCES
 
 
@@ -68,3 +68,51 @@ def block_collection_yield(raw: DataFrame, live: DataFrame, reports: DataFrame,
     return rounds.join(sizes, "source_file", "left").select(
         "source_file", "retrieved_at", F.coalesce("targets", F.lit(0)).cast("bigint").alias("targets"),
         "matched", "unresolved_before", "resolved_after")
+
+
+def names_at_acceptance(release: DataFrame, companies: DataFrame, former_names: DataFrame) -> DataFrame:
+    """The names that each release row's company bore on the New York day of its acceptance.
+
+    A former name counts within its date range, the current one after all former ranges. Where several
+    documents describe one filer, each is judged alone. Former names with a gap in name or range are ignored.
+    """
+    known = former_names.dropna(subset=["name", "from", "to"]).groupBy("cik", "source_file").agg(
+        F.collect_set(F.struct("name", "from", "to")).alias("former"), F.max("to").alias("last"))
+    documents = companies.select("cik", "source_file", "name").join(known, ["cik", "source_file"], "left")
+    filers = documents.groupBy("cik").agg(F.collect_list(F.struct("name", "former", "last")).alias("documents"))
+    day = F.to_date(ny_clock("acceptanceDateTime"))
+    rows = release.select("release_row", "cik", "accessionNumber", day.alias("accepted_on")).join(filers, "cik")
+
+    def borne(document: Column) -> Column:
+        within = F.filter(document["former"], lambda f: F.col("accepted_on").between(f["from"], f["to"]))
+        later = F.col("accepted_on").isNotNull() & (document["last"].isNull() | (F.col("accepted_on") > document["last"]))
+        names = F.coalesce(F.transform(within, lambda f: f["name"]), F.array().cast("array<string>"))
+        return F.concat(names, F.when(later, F.array(document["name"])).otherwise(F.array().cast("array<string>")))
+    names = F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.transform("documents", borne)))))
+    return rows.select("release_row", "cik", "accessionNumber", "accepted_on", names.alias("names"))
+
+
+def judged_by_headers(release: DataFrame, sgml: DataFrame) -> DataFrame:
+    """Release rows (accession, provenance, instant) beside the one instant that their filing headers agree on."""
+    valid = sgml.filter("acceptance_datetime is not null and error is null").groupBy("accession_number").agg(
+        F.min("acceptance_datetime").alias("clock"), F.max("acceptance_datetime").alias("latest")).filter("clock = latest")
+    truth = valid.select(F.col("accession_number").alias("accessionNumber"), ny_instant("clock").alias("header_instant"))
+    return release.select("accessionNumber", "timestamp_provenance", F.col("acceptanceDateTime").alias("instant")).join(truth, "accessionNumber")
+
+
+def scores_by_provenance(judged: DataFrame) -> DataFrame:
+    """How often the rows of each provenance have their header's instant."""
+    return judged.groupBy("timestamp_provenance").agg(
+        F.count_distinct("accessionNumber").alias("accessions"), F.count(F.lit(1)).alias("rows_n"),
+        F.count_if(F.col("instant") == F.col("header_instant")).alias("agreements"),
+        F.count_if(F.col("instant") != F.col("header_instant")).alias("disagreements"))
+
+
+def resolution_changes(old: DataFrame, new: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Accessions whose resolved instant or provenance differs, and whether a valid header was ``fetched`` for them."""
+    def side(resolved: DataFrame, name: str) -> DataFrame:
+        return resolved.select("accession_number", F.col("corrected_instant").alias(f"{name}_instant"), F.col("provenance").alias(f"{name}_provenance"))
+    valid = fetched.filter("acceptance_datetime is not null and error is null").select("accession_number", F.lit(True).alias("fetched")).distinct()
+    both = side(old, "old").join(side(new, "new"), "accession_number", "full")
+    same = F.col("old_instant").eqNullSafe(F.col("new_instant")) & F.col("old_provenance").eqNullSafe(F.col("new_provenance"))
+    return both.filter(~same).join(valid, "accession_number", "left").fillna(False, "fetched")

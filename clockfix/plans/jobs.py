@@ -535,3 +535,27 @@ def block_collection_yield(spark: SparkSession, folder: str) -> DataFrame:
     """What each fetch round of a block matched and resolved, to choose what to fetch first."""
     return reviews.block_collection_yield(*[_read(spark, folder, name) for name in (
         "filings", "live_obs", "block_reports", "prior_release", "later_release")])
+
+
+def names_at_acceptance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each filing with the names that its company bore when it was accepted."""
+    return reviews.names_at_acceptance(_read(spark, folder, "later_release"), extract_companies(spark, folder),
+                                       extract_former_names(spark, folder))
+
+
+def score_correction_blind(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each correction method is right where it cannot see filing headers.
+
+    The accessions that disagree are saved with both instants."""
+    r = reconciliation(spark, folder)
+    blind = Reconciliation(raw=r.raw, prior=r.prior.filter(~F.col("timestamp_provenance").eqNullSafe("sgml")), live=r.live, old_raw=r.old_raw)
+    judged = reviews.judged_by_headers(blind.release(), r.sgml)
+    judged.filter("instant <> header_instant").distinct().write.parquet(f"{_work(spark, 'blind-score')}/disagreements")
+    return reviews.scores_by_provenance(judged)
+
+
+def apply_fetched_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """What newly fetched filing headers settle or change in the corrected release."""
+    out = _work(spark, "applied-headers")
+    return update_job.apply_headers(spark, reconciliation(spark, folder), _read(spark, folder, "sgml_obs"),
+                                    _read(spark, folder, "header_fetches"), f"{out}/log", out)
