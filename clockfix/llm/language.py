@@ -21,10 +21,8 @@ from clockfix.llm.shared import appended, row_slices, utf8
 BUCKETS = 4096
 GRAMS = (2, 3, 4)
 DIMENSIONS = 16
-# Labelled rows that training reads at most, about, shared out evenly over the languages, and the
-# number of languages, the most frequent first.
-SAMPLE_ROWS = 1000
-MOST_LANGUAGES = 500
+# Different labelled texts of each language that training reads at most, about; a text takes some 4 KB.
+ROWS_PER_LANGUAGE = 500
 # Share of right predictions on calibration rows that the rejection limit may lose.
 LOST_SHARE = 0.001
 _ROWS_AT_ONCE = 500
@@ -83,71 +81,86 @@ def _all_counts(column: pa.Array):
 
 
 def _sample_shares(column: pa.Array) -> list[pa.Array]:
-    packed = [line.tobytes() for _, counts in _all_counts(column) for line in (_shares(counts) * BUCKETS).astype("<f2")]
-    return [pa.array(packed, pa.binary())]
+    """Buckets that occur in each text, and their shares in half precision."""
+    where, share = [], []
+    for _, counts in _all_counts(column):
+        for line in _shares(counts) * BUCKETS:
+            found = np.flatnonzero(line)
+            where.append(found.astype("<u2").tobytes())
+            share.append(line[found].astype("<f2").tobytes())
+    return [pa.array(where, pa.binary()), pa.array(share, pa.binary())]
 
 
 def train(labelled: DataFrame, text: str = "text", language: str = "lang", seed: int = 1) -> Model | None:
-    """Fits the model on at most about ``SAMPLE_ROWS`` rows with a language and a letter in the text.
+    """Fits the model on about ``ROWS_PER_LANGUAGE`` texts of every language, or all if there are fewer.
 
-    Returns None where no such row exists. Which rows are drawn depends on their content alone.
+    Rows without a language or without a letter in the text are left out; returns None where no other
+    row exists. Copies of a text count once, and which texts are drawn depends on their content alone.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(language).cast("string").alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike("\\p{L}"))
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).collect()
     if not sizes:
         return None
     place = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], SAMPLE_ROWS / len(sizes) / r["count"])])
-    drawn = rows.filter(place < F.coalesce(share[F.col("lang")], F.lit(0.0)))
-    sample = appended(drawn, "shares binary", _sample_shares, "text").select("row.lang", "found.shares").collect()
-    sample.sort(key=lambda r: (r.lang, bytes(r.shares)))
+    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], ROWS_PER_LANGUAGE / max(1, r["texts"]))])
+    drawn = rows.filter(place < share[F.col("lang")]).distinct()
+    sample = appended(drawn, "where binary, share binary", _sample_shares, "text").select("row.lang", "found.*").collect()
+    sample.sort(key=lambda r: (r.lang, bytes(r.where), bytes(r.share)))
     languages = tuple(sorted({r.lang for r in sample}))
-    truth = np.array([languages.index(r.lang) for r in sample])
-    shares = np.empty((len(sample), BUCKETS), np.float32)
-    for i in range(len(sample)):
-        shares[i] = np.frombuffer(sample[i].shares, "<f2")
-    del sample
-    shares /= BUCKETS
-    return _fit(shares, truth, languages, seed) if languages else None
+    places = {name: i for i, name in enumerate(languages)}
+    truth = np.array([places[r.lang] for r in sample])
+    texts = [(np.frombuffer(r.where, "<u2"), np.frombuffer(r.share, "<f2")) for r in sample]
+    return _fit(texts, truth, languages, seed) if languages else None
+
+
+def _lines(texts: list[tuple[np.ndarray, np.ndarray]], some: np.ndarray) -> np.ndarray:
+    """Shares of all buckets in some of the sampled texts."""
+    out = np.zeros((len(some), BUCKETS), np.float32)
+    for line, i in zip(out, some):
+        where, share = texts[i]
+        line[where] = share
+    return out / BUCKETS
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
     return counts.astype(np.float32) / np.maximum(1, counts.sum(axis=1, keepdims=True, dtype=np.float32))
 
 
-def _fit(shares: np.ndarray, truth: np.ndarray, languages: tuple[str, ...], seed: int) -> Model:
+def _fit(texts: list[tuple[np.ndarray, np.ndarray]], truth: np.ndarray, languages: tuple[str, ...], seed: int) -> Model:
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(truth))
     checks = order[:len(order) // 5]
     learn = order[len(order) // 5:]
-    spread = np.sqrt(np.einsum("ij,ij->j", shares, shares) / len(shares)) + 1e-4  # frequent buckets would drown the others
+    squares = sum((_lines(texts, order[at:at + _ROWS_AT_ONCE]) ** 2).sum(axis=0) for at in range(0, len(order), _ROWS_AT_ONCE))
+    spread = np.sqrt(squares / len(texts)) + 1e-4  # frequent buckets would drown the others
     inner = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     outer = np.zeros((DIMENSIONS, len(languages)), np.float32)
     bias = np.zeros(len(languages), np.float32)
-    wanted = np.eye(len(languages), dtype=np.float32)[truth]
     epochs, size = 30, 32
     for epoch in range(epochs):
         rate = 0.5 * (1 - epoch / epochs)
         rng.shuffle(learn)
         for at in range(0, len(learn), size):
             some = learn[at:at + size]
-            x = shares[some] / spread / np.sqrt(BUCKETS)
+            x = _lines(texts, some) / spread / np.sqrt(BUCKETS)
             hidden = x @ inner
-            miss = (_softmax(hidden @ outer + bias) - wanted[some]) / len(some)
+            miss = _softmax(hidden @ outer + bias)
+            miss[np.arange(len(some)), truth[some]] -= 1
+            miss /= len(some)
             back = miss @ outer.T
             outer -= rate * hidden.T @ miss
             bias -= rate * miss.sum(axis=0)
             inner -= rate * x.T @ back
     scores = (inner @ outer) / spread[:, None] / np.sqrt(BUCKETS)
-    return _calibrated(Model(languages, scores.astype(np.float32), bias, 0.0), shares[checks], truth[checks])
+    scores = scores.astype(np.float32)
+    logits = [_lines(texts, checks[at:at + _ROWS_AT_ONCE]) @ scores + bias for at in range(0, len(checks), _ROWS_AT_ONCE)]
+    model = Model(languages, scores, bias, 0.0)
+    return _calibrated(model, np.concatenate(logits), truth[checks]) if logits else model
 
 
-def _calibrated(model: Model, shares: np.ndarray, truth: np.ndarray) -> Model:
+def _calibrated(model: Model, logits: np.ndarray, truth: np.ndarray) -> Model:
     """Scales the scores to the calibration rows' likelihood and sets the rejection limit."""
-    if not len(truth):
-        return model
-    logits = shares @ model.scores + model.bias
     loss = {s: -np.log(_softmax(s * logits)[np.arange(len(truth)), truth] + 1e-9).mean() for s in 2.0 ** np.arange(-3, 3.5, 0.5)}
     scale = min(loss, key=loss.get)
     chances = _softmax(scale * logits)

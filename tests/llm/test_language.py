@@ -26,6 +26,18 @@ def test_held_out_accuracy_and_rejection(spark):
     assert sum(r.rejected for r in found) <= 5
 
 
+def test_rare_languages_and_copies(spark, monkeypatch):
+    monkeypatch.setattr(language, "ROWS_PER_LANGUAGE", 40)
+    rng = random.Random(9)
+    drawn = []
+    fit = language._fit
+    monkeypatch.setattr(language, "_fit", lambda texts, truth, *more: drawn.append(truth) or fit(texts, truth, *more))
+    rows = [("aa", _text("aa", rng)) for _ in range(3000)] + [("aa", "kalo miro tesa")] * 3000 + [("bb", _text("bb", rng)) for _ in range(30)]
+    model = language.train(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.languages == ("aa", "bb")
+    assert 15 <= sum(drawn[0] == 0) <= 70 and sum(drawn[0] == 1) == 30
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(None, "some text")], "lang string, text string")
     assert language.train(docs) is None
