@@ -153,10 +153,11 @@ def links(nodes: DataFrame, distance: int) -> DataFrame:
     """
     shared = [F.col("fingerprint").bitwiseAND(F.lit(m)) for m in _masks(distance)]
     keys = nodes.select("node", "fingerprint", F.posexplode(F.array(*shared)).alias("choice", "pattern"))
+    # Spark guesses that keys is as small as nodes, though it has a row for each mask, and may broadcast it unless told.
     sizes = keys.groupBy("choice", "pattern").agg(F.count("*").alias("size")).filter("size > 1")
     parts = F.ceil(F.col("size") / PART).cast("int")
     part = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
-    cells = (keys.join(sizes, ["choice", "pattern"]).withColumn("parts", parts).withColumn("part", part)
+    cells = (keys.hint("merge").join(sizes, ["choice", "pattern"]).withColumn("parts", parts).withColumn("part", part)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select(F.xxhash64("choice", "pattern", F.least("part", "other"), F.greatest("part", "other"))
                      .alias("group"), "fingerprint", "node"))

@@ -70,3 +70,9 @@ def test_empty_table_and_rows_without_id(spark):
     rows = [(None, "one two three four five"), (7, "one two three four five"), (7, "other words here now"), (None, "alone it is")]
     got = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted([str(r.component) for r in got]) == ["7", "7", "7", "None"]
+
+
+def test_index_keys_are_not_broadcast(spark):
+    nodes = spark.range(100).selectExpr("id as node", "xxhash64(id) as fingerprint")
+    plan = simhash.links(nodes, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
