@@ -2,7 +2,7 @@
 
 import os
 
-from clockfix.plans import jobs
+from clockfix.plans import jobs, reconcile
 
 
 def _plan(df):
@@ -33,3 +33,13 @@ def test_saved_stages_stay_in_place(spark, data_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert len(moved) == 1  # the raw rows
+
+
+def test_buckets_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(reconcile, "ROWS_PER_BUCKET", 100, raising=False)
+    raw = spark.range(1001).selectExpr("'2025-07-01T12:00:00.000Z' as acceptanceDateTime", "1 as cik",
+                                       "string(id) as accessionNumber", "'f' as source_file", "'4' as form")
+    prior = raw.selectExpr("accessionNumber", "timestamp'2025-07-01 16:00:00Z' as acceptanceDateTime",
+                           "'sgml' as timestamp_provenance", "string(null) as timestamp_reference_id")
+    stage = reconcile.Reconciliation(raw, prior).first_pass
+    assert len(stage.inputFiles()) == 11 and stage.count() == 1001
