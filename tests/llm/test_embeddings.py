@@ -8,7 +8,7 @@ SCHEMA = "vec_id long, embedding array<float>, name string"
 
 
 def test_links_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "PART", 150)
+    monkeypatch.setattr(embeddings, "BLOCK_VALUES", 16 * 150)
     monkeypatch.setattr(embeddings, "VECTORS_PER_LIST", 40)
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(500, 16))
