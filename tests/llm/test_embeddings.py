@@ -1,6 +1,7 @@
 """Vector links against the cosine of every pair."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from clockfix.llm import embeddings
 
@@ -62,3 +63,19 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, None, "")], SCHEMA)
     assert embeddings.near_duplicates(docs).collect() == [(1, 0, 1)]
     assert embeddings.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_vectors_are_sent_to_blocks_not_to_every_list(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "VECTORS_PER_LIST", 10)
+    sent, save = {}, embeddings.saved
+
+    def counted(df, purpose):
+        table = save(df, purpose)
+        blocks = F.size("near") if "near" in table.columns else F.lit(1)
+        sent[purpose] = table.agg(F.sum(blocks)).first()[0]
+        return table
+
+    monkeypatch.setattr(embeddings, "saved", counted)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(4).normal(size=(500, 16)))]
+    embeddings.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert 500 <= sent["vector-lists"] <= 500 * 6
